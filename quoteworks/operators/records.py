@@ -189,3 +189,6 @@ def classify_records(records: DataFrame) -> DataFrame:
 
     kind = F.when(has_key("symbol"), F.lit("financial")).when(has_key("coin"), F.lit("crypto"))
     return parsed.select("topic", "partition", "offset", kind.alias("kind"))
+
+
+DECODERS_BATCH = {FINANCIAL_TOPIC: decode_stock_records, CRYPTO_TOPIC: decode_coin_records}

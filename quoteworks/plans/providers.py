@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 from quoteworks.functions.numeric import pct_change, to_number
 from quoteworks.functions.text import parse_time_text, time_text
 from quoteworks.operators import coins, responses, stocks
+from quoteworks.operators.correlation import pairwise_correlation
+from quoteworks.operators.graph import connected_components
+from quoteworks.operators.quotes import hour_of
 from quoteworks.sources.tables import read_table
 
 
@@ -350,3 +353,45 @@ def implied_fx_rate(spark: SparkSession, root: str, base: str = "usd", quote: st
         F.count(F.lit(1)).cast("int").alias("n_coins"),
         F.median(F.col("_o") / F.col("_b")).alias("rate"),
     )
+
+
+def hourly_coin_returns(spark: SparkSession, root: str, currency: str = "usd") -> DataFrame:
+    """Hourly log returns per wanted coin, from the latest quote of each hour.
+
+    A return exists only when the hour just before has a price too.
+    """
+    q = _coin_quotes_with_time(spark, root).where((F.col("currency") == currency) & (F.col("price") > 0))
+    q = q.withColumn("_ts", parse_time_text(F.col("time_now"))).where(F.col("_ts").isNotNull())
+    hourly = q.groupBy("coin", hour_of(F.col("_ts")).alias("hour")).agg(
+        F.max(F.struct("_ts", "request_id", "price")).getField("price").alias("price")
+    )
+    prev = hourly.select(
+        "coin", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), F.col("price").alias("_prev")
+    )
+    return hourly.join(prev, ["coin", "hour"]).select("coin", "hour", F.ln(F.col("price") / F.col("_prev")).alias("r"))
+
+
+def coin_return_correlation(spark: SparkSession, root: str, min_hours: int = 24) -> DataFrame:
+    """Pearson correlation of hourly returns for every pair of wanted coins.
+
+    Returns are pivoted to one row per hour and one column per watchlist
+    coin (a bounded dimension); per-partition sufficient statistics then
+    give every pair's correlation over the hours both coins have returns.
+    """
+    watch = coins.wanted_coins(read_table(spark, root, "watchlist")).where(F.col("currency") == "usd")
+    names = sorted(r["coin"] for r in watch.select("coin").collect())
+    returns = hourly_coin_returns(spark, root)
+    wide = returns.groupBy("hour").pivot("coin", names).agg(F.first("r"))
+    return pairwise_correlation(wide, names, min_hours)
+
+
+def correlated_coin_groups(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Clusters of coins whose hourly returns move together (connected components)."""
+    corr = coin_return_correlation(spark, root)
+    vertices = corr.select(F.col("coin_a").alias("id")).unionByName(corr.select(F.col("coin_b").alias("id"))).distinct()
+    edges = corr.where(F.col("corr") >= threshold).select(F.col("coin_a").alias("src"), F.col("coin_b").alias("dst"))
+    labels = connected_components(vertices, edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("id").alias("coin"), F.col("component").alias("group_id"), F.col("group_size").cast("long")
+    )
