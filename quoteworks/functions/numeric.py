@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number with an optional exponent; anything else is not a number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
 def finite_or_null(value: Column) -> Column:
     """NULL for NaN and for positive or negative infinity, else the value."""
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
@@ -25,12 +21,20 @@ def to_number(text: Column, allow_percent: bool = False) -> Column:
     Surrounding white space is ignored; with ``allow_percent`` one trailing
     '%' is ignored too.  'N/A', empty text, NaN, infinities, dates and other
     text give NULL, and so does a number too large for a double.
+
+    Spark's cast accepts exactly the decimal forms plus a few extras of the
+    JVM's number reader (a 'd' or 'f' suffix, hexadecimal digits, the words
+    NaN and Infinity); those are ruled out with cheap character tests
+    instead of a regular expression, which keeps this on the hot path of
+    every decoded field fast.
     """
-    cleaned = F.regexp_replace(text.cast("string"), r"^\s+|\s+$", "")
+    cleaned = F.trim(text.cast("string"))
     if allow_percent:
-        cleaned = F.regexp_replace(cleaned, r"%$", "")
-    parsed = F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))
-    return finite_or_null(parsed)
+        cleaned = F.trim(F.regexp_replace(cleaned, r"%$", ""))
+    parsed = cleaned.try_cast("double")
+    last = F.lower(F.right(cleaned, F.lit(1)))
+    plain = ~last.isin("d", "f") & ~F.contains(F.lower(cleaned), F.lit("x"))
+    return F.when(plain, finite_or_null(parsed))
 
 
 def pct_change(current: Column, previous: Column) -> Column:

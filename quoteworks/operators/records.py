@@ -56,7 +56,9 @@ def with_parsed_value(records: DataFrame) -> DataFrame:
     'malformed'.
     """
     text = value_text(F.col("value"))
-    parsed = records.withColumn("_msg", F.from_json(text, _TEXT_SCHEMA, _PARSE_OPTIONS))
+    # The one-element explode keeps later filters on the parsed message from
+    # being pushed below the parse, which would run the JSON parser twice.
+    parsed = records.select("*", F.explode(F.array(F.from_json(text, _TEXT_SCHEMA, _PARSE_OPTIONS))).alias("_msg"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))
         .when(F.octet_length("value") == 0, F.lit("empty"))
