@@ -103,3 +103,26 @@ def test_coin_entries_and_batches(spark):
     assert quotes == ["btc", "eth"]
     batches = {(r.currency, r.chunk): r.ids for r in coins.request_batches(watch, 1).collect()}
     assert batches == {("eur", 0): "eth", ("eur", 1): "btc", ("usd", 0): "xrp"}
+
+
+class _FakeProviders:
+    """A made-up provider for the test: coins answer, one ticker raises."""
+
+    def fetch(self, kind, ids, currency):
+        if kind == "stock" and ids == "BAD":
+            raise TimeoutError("no answer")
+        if kind == "stock":
+            return 200, '{"Global Quote": {"01. symbol": "%s", "05. price": "1.0000"}}' % ids, None
+        return 200, "{" + ",".join('"%s": {"%s": 1.0}' % (i, currency) for i in ids.split(",")) + "}", None
+
+
+def test_fetch_lands_every_request_and_failures_become_rows(spark):
+    from quoteworks.operators.fetch import fetch_requests, watchlist_requests
+
+    watch = spark.createDataFrame([("IBM", "stock", "usd", 0), ("BAD", "stock", "usd", 1), ("IBM", "stock", "usd", 2),
+                                   ("btc", "coin", "usd", 0), ("eth", "coin", "usd", 1)],
+                                  "id string, kind string, currency string, pos int")
+    landed = {(r.kind, r.ids): r for r in fetch_requests(watchlist_requests(watch), _FakeProviders, 2).collect()}
+    assert sorted(landed) == [("coin", "btc,eth"), ("stock", "BAD"), ("stock", "IBM")]
+    assert landed[("stock", "BAD")].status is None and "TimeoutError" in landed[("stock", "BAD")].error
+    assert landed[("coin", "btc,eth")].status == 200
