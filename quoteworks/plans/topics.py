@@ -326,3 +326,34 @@ def topic_sink(spark: SparkSession, root: str, partitions: int = 3) -> DataFrame
     path = new_work_dir(spark, "topic_log")
     write_topic_log(recs, path)
     return spark.read.parquet(path).select("topic", "key", "value", "partition", "offset")
+
+
+def approx_hourly_volume_sketch(spark: SparkSession, root: str) -> DataFrame:
+    """Mergeable per-hour sketches of stock volume per symbol.
+
+    Each row holds a KLL quantile sketch and an HLL distinct-count sketch of
+    the hour's volumes.  Sketches of any set of hours merge without the raw
+    rows (``volume_over_range``), so quantile and distinct questions over
+    arbitrary time ranges are answered from the small sketch table.
+    """
+    q = decoded(spark, root).where(
+        (F.col("topic") == records.FINANCIAL_TOPIC) & F.col("instrument").isNotNull()
+        & F.col("ts").isNotNull() & F.col("volume").isNotNull()
+    )
+    return q.groupBy(F.col("instrument").alias("symbol"), qops.hour_of(F.col("ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.kll_sketch_agg_double("volume").alias("volume_kll"),
+        F.hll_sketch_agg(F.col("volume").cast("string")).alias("volume_hll"),
+    )
+
+
+def volume_over_range(sketches: DataFrame, start, end, probs=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Merge hourly sketches with ``start <= hour < end`` into per-symbol answers."""
+    window = sketches.where((F.col("hour") >= F.lit(start)) & (F.col("hour") < F.lit(end)))
+    merged = window.groupBy("symbol").agg(
+        F.sum("n").alias("n"),
+        F.kll_merge_agg_double("volume_kll").alias("_kll"),
+        F.hll_union_agg("volume_hll").alias("_hll"),
+    )
+    cols = [F.kll_sketch_get_quantile_double("_kll", F.lit(p)).alias(f"q{int(p * 100)}") for p in probs]
+    return merged.select("symbol", "n", *cols, F.hll_sketch_estimate("_hll").alias("distinct_volumes"))

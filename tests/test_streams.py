@@ -74,3 +74,30 @@ def test_feed_scan_positions_are_dense_in_arrival_order(spark, sf0001):
     assert [r.position for r in scan] == list(range(1, len(scan) + 1))
     ids = [r.request_id for r in scan]
     assert ids == sorted(ids)
+
+
+def test_hourly_sketches_merge_to_range_answers(spark, sf001):
+    import datetime as dt
+
+    from quoteworks.plans import topics
+
+    sketches = topics.approx_hourly_volume_sketch(spark, sf001)
+    start, end = dt.datetime(2000, 1, 1), dt.datetime(2100, 1, 1)
+    merged = {r.symbol: r for r in topics.volume_over_range(sketches, start, end).collect()}
+    exact = (
+        topics.decoded(spark, sf001)
+        .where((F.col("topic") == records.FINANCIAL_TOPIC) & F.col("instrument").isNotNull()
+               & F.col("ts").isNotNull() & F.col("volume").isNotNull())
+        .groupBy(F.col("instrument").alias("symbol"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("volume")).alias("v"),
+             F.count_distinct("volume").alias("d"))
+        .collect()
+    )
+    assert merged and len(merged) == len(exact)
+    for row in exact:
+        got = merged[row.symbol]
+        assert got.n == row.n
+        values = row.v
+        rank = sum(1 for x in values if x <= got.q50) / len(values)
+        assert abs(rank - 0.5) <= 0.05 or len(values) < 20
+        assert abs(got.distinct_volumes - row.d) <= max(2, 0.05 * row.d)
