@@ -357,3 +357,34 @@ def volume_over_range(sketches: DataFrame, start, end, probs=(0.5, 0.9, 0.99)) -
     )
     cols = [F.kll_sketch_get_quantile_double("_kll", F.lit(p)).alias(f"q{int(p * 100)}") for p in probs]
     return merged.select("symbol", "n", *cols, F.hll_sketch_estimate("_hll").alias("distinct_volumes"))
+
+
+def symbol_return_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 7) -> DataFrame:
+    """Cluster stocks by their daily return and volatility profile into ``k`` groups.
+
+    Features per symbol: mean and standard deviation of daily close-to-open
+    returns, and mean intraday volatility, standardised; Spark ML's
+    distributed k-means assigns the groups.  Symbols with fewer than two
+    days have no profile and are left out.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    bars = qops.daily_bars(deduplicated(spark, root)).where(
+        (F.col("topic") == records.FINANCIAL_TOPIC) & (F.col("open") != 0)
+    )
+    bars = bars.withColumn("ret", (F.col("close") - F.col("open")) / F.col("open"))
+    vol = daily_volatility(spark, root).where(F.col("topic") == records.FINANCIAL_TOPIC)
+    per_day = bars.join(vol.select("instrument", "day", "volatility"), ["instrument", "day"], "left")
+    profile = per_day.groupBy(F.col("instrument").alias("symbol")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg("ret").alias("mean_return"),
+        F.stddev_samp("ret").alias("return_sd"),
+        F.coalesce(F.avg("volatility"), F.lit(0.0)).alias("mean_volatility"),
+    ).where(F.col("n_days") >= 2)
+    features = VectorAssembler(inputCols=["mean_return", "return_sd", "mean_volatility"], outputCol="_raw").transform(profile)
+    scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(features).transform(features)
+    model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster").fit(scaled)
+    return model.transform(scaled).select(
+        "symbol", "n_days", "mean_return", "return_sd", "mean_volatility", F.col("cluster").cast("int")
+    )

@@ -101,3 +101,14 @@ def test_hourly_sketches_merge_to_range_answers(spark, sf001):
         rank = sum(1 for x in values if x <= got.q50) / len(values)
         assert abs(rank - 0.5) <= 0.05 or len(values) < 20
         assert abs(got.distinct_volumes - row.d) <= max(2, 0.05 * row.d)
+
+
+def test_return_clusters_cover_profiled_symbols(spark, sf001):
+    from quoteworks.plans import topics
+
+    out = topics.symbol_return_clusters(spark, sf001, k=3)
+    rows = out.collect()
+    assert rows and all(0 <= r.cluster < 3 for r in rows)
+    assert len({r.symbol for r in rows}) == len(rows)
+    again = {r.symbol: r.cluster for r in topics.symbol_return_clusters(spark, sf001, k=3).collect()}
+    assert again == {r.symbol: r.cluster for r in rows}
