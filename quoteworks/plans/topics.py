@@ -388,3 +388,48 @@ def symbol_return_clusters(spark: SparkSession, root: str, k: int = 4, seed: int
     return model.transform(scaled).select(
         "symbol", "n_days", "mean_return", "return_sd", "mean_volatility", F.col("cluster").cast("int")
     )
+
+
+def quote_anomaly_model(
+    spark: SparkSession, root: str, train_share: float = 0.75, z_limit: float = 6.0, stuck_run: int = 3
+) -> DataFrame:
+    """Learn each instrument's normal returns and score later quotes for anomalies.
+
+    The model per topic and instrument is the median and the median absolute
+    deviation of its quote-to-quote log returns over the first
+    ``train_share`` of the time span (robust to the very ticks it should
+    catch).  Every later quote gets a robust z-score; ``bad_tick`` flags
+    |z| above ``z_limit`` and ``stuck`` flags a price repeated for at least
+    ``stuck_run`` consecutive quotes.  ``score`` is |z|, or ``z_limit`` for a
+    stuck quote without a larger z.
+    """
+    rows = qops.with_log_returns(deduplicated(spark, root), per_day=False)
+    order = Window.partitionBy("topic", "instrument").orderBy("ts", "partition", "offset")
+    change = F.when(F.lag("price").over(order) == F.col("price"), 0).otherwise(1)
+    rows = rows.withColumn("_new_run", change).withColumn("_run_id", F.sum("_new_run").over(order))
+    run = Window.partitionBy("topic", "instrument", "_run_id").orderBy("ts", "partition", "offset")
+    rows = rows.withColumn("run_length", F.row_number().over(run))
+    span = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if span["lo"] is None:
+        cutoff = None
+    else:
+        cutoff = span["lo"] + (span["hi"] - span["lo"]) * train_share
+    train = rows.where(F.col("r").isNotNull() & (F.col("ts") < F.lit(cutoff)))
+    model = train.groupBy("topic", "instrument").agg(
+        F.percentile_approx("r", 0.5, 10000).alias("median_r"),
+        F.count(F.lit(1)).alias("n_train"),
+    )
+    dev = train.join(model, ["topic", "instrument"]).groupBy("topic", "instrument").agg(
+        F.percentile_approx(F.abs(F.col("r") - F.col("median_r")), 0.5, 10000).alias("mad_r")
+    )
+    model = model.join(dev, ["topic", "instrument"])
+    scored = rows.where(F.col("ts") >= F.lit(cutoff)).join(model, ["topic", "instrument"])
+    z = F.try_divide(F.col("r") - F.col("median_r"), F.col("mad_r") * F.lit(1.4826))
+    scored = scored.withColumn("robust_z", z)
+    bad = F.coalesce(F.abs("robust_z") > z_limit, F.lit(False))
+    stuck = F.col("run_length") >= stuck_run
+    score = F.greatest(F.coalesce(F.abs("robust_z"), F.lit(0.0)), F.when(stuck, F.lit(z_limit)).otherwise(F.lit(0.0)))
+    return scored.select(
+        "topic", "partition", "offset", "instrument", "ts", "price", "r", "robust_z", "run_length",
+        bad.alias("bad_tick"), stuck.alias("stuck"), score.alias("score"),
+    )

@@ -112,3 +112,24 @@ def test_return_clusters_cover_profiled_symbols(spark, sf001):
     assert len({r.symbol for r in rows}) == len(rows)
     again = {r.symbol: r.cluster for r in topics.symbol_return_clusters(spark, sf001, k=3).collect()}
     assert again == {r.symbol: r.cluster for r in rows}
+
+
+def test_anomaly_model_flags_a_planted_bad_tick(spark, sf001, tmp_path):
+    import shutil
+
+    from quoteworks.plans import topics
+
+    # Made-up records for the test: a steady made-up instrument with one absurd tick and a stuck run.
+    prices = [100.0 + ((i * 37) % 11) * 0.1 for i in range(40)] + [10000.0] + [100.2] * 5
+    rows = []
+    for i, p in enumerate(prices):
+        value = '{"symbol": "ZZTEST", "price": %r, "volume": 1, "time_now": "2024-05-%02d %02d:00:00"}' % (p, 6 + i // 24, i % 24)
+        rows.append((bytearray(b"ZZTEST"), bytearray(value.encode()), "financial_data", 0, i))
+    root = tmp_path / "tables"
+    root.mkdir()
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    df.withColumn("timestamp", F.to_timestamp(F.lit("2024-06-01 00:00:00"))).withColumn(
+        "timestampType", F.lit(0)).write.parquet(str(root / "topic_records.parquet"))
+    scored = {r.offset: r for r in topics.quote_anomaly_model(spark, str(root), train_share=0.7).collect()}
+    assert scored[40].bad_tick
+    assert scored[45].stuck and not scored[35].bad_tick
