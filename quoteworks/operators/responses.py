@@ -1,4 +1,4 @@
-"""Judge provider responses: usable ones carry a quote, the rest get a reason.
+"""Assess provider responses: usable ones carry a quote, the rest get a reason.
 
 A response body is parsed once into a map of top-level entries held as
 variants, which keeps JSON numbers apart from quoted text and needs no
@@ -59,7 +59,7 @@ def has_coin_entry(entries: Column) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def _judge(responses: DataFrame, provider: str, carries_quote) -> DataFrame:
+def _assess(responses: DataFrame, provider: str, carries_quote) -> DataFrame:
     entries = body_entries(F.col("body"))
     reason = (
         F.when(F.col("status").isNull(), F.lit("transport"))
@@ -73,19 +73,19 @@ def _judge(responses: DataFrame, provider: str, carries_quote) -> DataFrame:
     )
 
 
-def judge_stock_responses(responses: DataFrame) -> DataFrame:
+def assess_stock_responses(responses: DataFrame) -> DataFrame:
     """Adds provider 'stock', ``usable`` and ``reason`` to fallback stock responses."""
-    return _judge(responses, "stock", has_stock_quote)
+    return _assess(responses, "stock", has_stock_quote)
 
 
-def judge_coin_responses(responses: DataFrame) -> DataFrame:
+def assess_coin_responses(responses: DataFrame) -> DataFrame:
     """Adds provider 'coin', ``usable`` and ``reason`` to coin responses."""
-    return _judge(responses, "coin", has_coin_entry)
+    return _assess(responses, "coin", has_coin_entry)
 
 
 def usable_responses(stock_responses: DataFrame, coin_responses: DataFrame) -> DataFrame:
-    """One verdict row per stock and coin response; the run never fails on bad rows."""
+    """One decision row per stock and coin response; the run never fails on bad rows."""
     cols = ["provider", "request_id", "poll_id", "usable", "reason"]
-    return judge_stock_responses(stock_responses).select(*cols).unionByName(
-        judge_coin_responses(coin_responses).select(*cols)
+    return assess_stock_responses(stock_responses).select(*cols).unionByName(
+        assess_coin_responses(coin_responses).select(*cols)
     )

@@ -67,7 +67,7 @@ def wrap_envelopes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("body", envelope_body(rows))
 
 
-def judge_envelopes(envelopes: DataFrame) -> DataFrame:
+def assess_envelopes(envelopes: DataFrame) -> DataFrame:
     """Answer each envelope as the backend does and route it to a feed.
 
     400 unless the body is a JSON object with both keys 'topic' and 'data'
@@ -77,7 +77,7 @@ def judge_envelopes(envelopes: DataFrame) -> DataFrame:
     ``reason`` explains every rejected or dropped row.  Adds ``_entries``.
     """
     entries = body_entries(F.col("body"))
-    judged = envelopes.withColumn("_entries", entries)
+    assessed = envelopes.withColumn("_entries", entries)
     e = F.col("_entries")
     has_topic = F.map_contains_key(e, F.lit("topic"))
     has_data = F.map_contains_key(e, F.lit("data"))
@@ -92,13 +92,13 @@ def judge_envelopes(envelopes: DataFrame) -> DataFrame:
         .when(~has_data, F.lit("missing_data"))
         .when(feed.isNull(), F.lit("unknown_topic"))
     )
-    return judged.withColumn("status", status.cast("int")).withColumn("feed", feed).withColumn(
+    return assessed.withColumn("status", status.cast("int")).withColumn("feed", feed).withColumn(
         "reason", reason
     )
 
 
-def envelope_verdicts(envelopes: DataFrame) -> DataFrame:
-    return judge_envelopes(envelopes).select("request_id", "received_at", "status", "feed", "reason")
+def envelope_decisions(envelopes: DataFrame) -> DataFrame:
+    return assess_envelopes(envelopes).select("request_id", "received_at", "status", "feed", "reason")
 
 
 def feed_rows(envelopes: DataFrame) -> DataFrame:
@@ -108,9 +108,9 @@ def feed_rows(envelopes: DataFrame) -> DataFrame:
     is data's 'symbol' (stocks) or 'coin' (coins) when it is text; price and
     volume are data's JSON numbers only.
     """
-    judged = judge_envelopes(envelopes).where(F.col("feed").isNotNull())
+    assessed = assess_envelopes(envelopes).where(F.col("feed").isNotNull())
     data = F.try_element_at(F.col("_entries"), F.lit("data"))
-    judged = judged.withColumn("_data", data)
+    assessed = assessed.withColumn("_data", data)
     d = F.col("_data")
 
     def field(name: str) -> Column:
@@ -120,7 +120,7 @@ def feed_rows(envelopes: DataFrame) -> DataFrame:
         variant_text(field("coin"))
     )
     payload = F.when(~F.is_variant_null(d), F.to_json(d))
-    return judged.select(
+    return assessed.select(
         "feed",
         "request_id",
         "received_at",

@@ -69,7 +69,7 @@ def bar_pct_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usable_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict per provider response: usable, or the reason it is not."""
+    """Decision per provider response: usable, or the reason it is not."""
     return responses.usable_responses(
         read_table(spark, root, "stock_responses"), read_table(spark, root, "coin_responses")
     )
@@ -298,7 +298,7 @@ def provider_health_daily(spark: SparkSession, root: str) -> DataFrame:
         (F.col("outcome") == "empty").alias("_empty"),
     )
 
-    def judged(frame: DataFrame, name: str) -> DataFrame:
+    def assessed(frame: DataFrame, name: str) -> DataFrame:
         return frame.select(
             F.lit(name).alias("provider"),
             F.to_date("fetched_at").alias("day"),
@@ -306,8 +306,8 @@ def provider_health_daily(spark: SparkSession, root: str) -> DataFrame:
             F.col("reason").isin("not_json", "no_quote").alias("_empty"),
         )
 
-    fallback = judged(responses.judge_stock_responses(read_table(spark, root, "stock_responses")), "stock_fallback")
-    coin = judged(responses.judge_coin_responses(read_table(spark, root, "coin_responses")), "coin")
+    fallback = assessed(responses.assess_stock_responses(read_table(spark, root, "stock_responses")), "stock_fallback")
+    coin = assessed(responses.assess_coin_responses(read_table(spark, root, "coin_responses")), "coin")
     rows = primary.unionByName(fallback).unionByName(coin)
     agg = rows.groupBy("provider", "day").agg(
         F.count(F.lit(1)).alias("requests"),

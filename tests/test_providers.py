@@ -63,8 +63,8 @@ def test_fallback_quotes_skip_bad_responses(spark):
     assert fb["D"].price is None
     flat = {r.request_id: r for r in stocks.global_quotes(resp).collect()}
     assert flat[1].percentage_change == -25.0 and flat[2].symbol == "a "
-    verdict = {r.request_id: r.reason for r in responses.judge_stock_responses(resp).collect()}
-    assert verdict == {1: None, 2: None, 3: "http", 4: "no_quote", 5: "no_quote", 6: None}
+    reasons = {r.request_id: r.reason for r in responses.assess_stock_responses(resp).collect()}
+    assert reasons == {1: None, 2: None, 3: "http", 4: "no_quote", 5: "no_quote", 6: None}
 
 
 def test_failover_scopes(spark):
