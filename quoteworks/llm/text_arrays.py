@@ -125,10 +125,42 @@ def shingle_hashes(words: np.ndarray, word_bounds: np.ndarray, size: int) -> tup
 
 
 def distinct_per_text(hashes: np.ndarray, owner: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes of each text, sorted within it, and the bounds of each text's part."""
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    first = np.ones(len(hashes), bool)
-    first[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    hashes, owner = hashes[first], owner[first]
-    return hashes, np.searchsorted(owner, np.arange(count + 1))
+    """Distinct hashes of each text as sorted keys, and the number of each text.
+
+    A key holds the text's number in its top bits and the hash in the rest, so
+    one sort serves all texts of a block and keys of two blocks of as many texts
+    can be compared.
+    """
+    bits = np.uint64(max(count - 1, 1).bit_length())
+    keys = np.sort((owner.astype(np.uint64) << (np.uint64(64) - bits)) | (hashes >> bits))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+    return keys, np.bincount((keys >> (np.uint64(64) - bits)).astype(np.int64), minlength=count)
+
+
+def set_digests(keys: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Two 64-bit digests of each text's set of hashes, from the keys of ``distinct_per_text``, and the sizes."""
+    bits = max(len(sizes) - 1, 1).bit_length()
+    shared = (keys << np.uint64(bits)) >> np.uint64(24)  # the part of a hash that blocks of any size keep
+    bounds = np.append(0, np.cumsum(sizes))
+    digests = []
+    for seed in (1, 2):
+        sums = np.append(np.uint64(0), np.cumsum(mix(shared * np.uint64(2) + np.uint64(seed)), dtype=np.uint64))
+        digests.append(sums[bounds[1:]] - sums[bounds[:-1]])
+    return digests, sizes
+
+
+def plain_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words between blanks, A-Z in lower case, and the bounds of each text's words."""
+    chars, bounds = code_points(texts)
+    starts, ends = runs(~blank(chars), bounds)
+    return span_hashes(lower_ascii(chars), starts, ends), np.searchsorted(starts, bounds)
+
+
+def shared_shingles(left: list[str | None], right: list[str | None], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of shingles in both and in either text of each pair, counted on whole sets."""
+    sets = [distinct_per_text(*shingle_hashes(*plain_words(texts), size), len(texts)) for texts in (left, right)]
+    keys = np.sort(np.concatenate([sets[0][0], sets[1][0]]))
+    common = keys[1:][keys[1:] == keys[:-1]]
+    bits = np.uint64(64 - max(len(left) - 1, 1).bit_length())
+    both = np.bincount((common >> bits).astype(np.int64), minlength=len(left))
+    return both, sets[0][1] + sets[1][1] - both
