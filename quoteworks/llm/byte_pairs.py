@@ -213,8 +213,11 @@ def _byte_pairs(rank_file: bytes) -> BytePairs:
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
-    """A rank file's content, a megabyte or so, read through Spark so that any store will do."""
-    return bytes(spark.read.format("binaryFile").load(path if ":/" in path else f"file://{path}").first()["content"])
+    """A rank file's content, a megabyte or so; a plain path is one on the driver's machine."""
+    if ":/" not in path:
+        with open(path, "rb") as file:
+            return file.read()
+    return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
 def encode_texts(df: DataFrame, rank_file: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:

@@ -57,6 +57,17 @@ def char_kinds() -> np.ndarray:
     return kinds
 
 
+@lru_cache(maxsize=1)
+def lower_case() -> np.ndarray:
+    """Lower-case letter of every code point; those whose lower case is longer stay."""
+    table = np.arange(0x110000, dtype=np.uint32)
+    for c in np.flatnonzero(char_kinds() == LETTER).tolist():
+        lowered = chr(c).lower()
+        if len(lowered) == 1:
+            table[c] = ord(lowered)
+    return table
+
+
 def lower_ascii(chars: np.ndarray) -> np.ndarray:
     """A-Z in lower case, everything else as it is."""
     return np.where((chars >= 65) & (chars <= 90), chars + np.uint32(32), chars)
@@ -118,7 +129,7 @@ def shingle_hashes(words: np.ndarray, word_bounds: np.ndarray, size: int) -> tup
         total *= base
         inside = left > step
         shifted = np.zeros(len(words), np.uint64)
-        shifted[: len(words) - step] = words[step:] if step else words
+        shifted[: max(len(words) - step, 0)] = words[step:]
         total += np.where(inside, shifted, np.uint64(step + 1))
     keep = (left >= size) | whole
     return mix(total[keep]), owner[keep]
@@ -137,6 +148,14 @@ def distinct_per_text(hashes: np.ndarray, owner: np.ndarray, count: int) -> tupl
     return keys, np.bincount((keys >> (np.uint64(64) - bits)).astype(np.int64), minlength=count)
 
 
+def letter_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of letters and numbers in lower case, and the bounds of each text's words."""
+    chars, bounds = code_points(texts)
+    kinds = char_kinds()[chars]
+    starts, ends = runs((kinds == LETTER) | (kinds == NUMBER), bounds)
+    return span_hashes(lower_case()[chars], starts, ends), np.searchsorted(starts, bounds)
+
+
 def set_digests(keys: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Two 64-bit digests of each text's set of hashes, from the keys of ``distinct_per_text``, and the sizes."""
     bits = max(len(sizes) - 1, 1).bit_length()
