@@ -1,8 +1,8 @@
 """Shared folders for checkpoints, archives and landed stream input.
 
-On a cluster the folder comes from ``spark.checkpoint.dir`` so every
-executor sees it.  Only when the session names none (local runs, tests)
-is a private temporary folder created and registered on the session.
+On a cluster the folder comes from ``spark.checkpoint.dir``, which every
+executor sees.  Only a local session that names none gets a private temporary
+folder of its own.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_work_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up locally only if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder; a local one is made only where Spark runs locally."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="quoteworks-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
