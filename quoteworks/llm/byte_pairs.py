@@ -14,7 +14,7 @@ in which training jobs store them.  A null or empty text has no tokens.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import duckdb
@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteworks.llm.text_arrays import LETTER, SPACE, blocks, char_kinds, code_points, span_hashes
+from quoteworks.llm.text_arrays import LETTER, SPACE, blocks, char_kinds, code_points, parts, span_hashes
 
-# Pieces kept by a worker between batches, and bytes from which a piece counts as long.
+# Pieces kept by a worker between batches, bytes from which a piece counts as long,
+# and what one query encodes or decodes at a time.
 KNOWN_PIECES = 500_000
 LONG_PIECE = 64
-DECODED_TOKENS = 1_000_000
+ENCODED_CHARS = 500_000
+DECODED_TOKENS = 200_000
 
 SHORT_PIECES = """
 WITH RECURSIVE state(step, piece, tokens) AS (
@@ -137,22 +139,35 @@ class BytePairs:
         self.known: dict[int, bytes] = {}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-        pairs = [
-            (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
-            for token, rank in self.ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in self.ranks and token[cut:] in self.ranks
-        ]
-        self._store("merges", dict(zip(("first", "second", "id"), np.array(pairs, np.int32).T)))
-        self._store("vocabulary", {"id": list(self.ranks.values()), "characters": [t.decode("latin-1") for t in self.ranks]})
-
-    def _store(self, name: str, columns: dict) -> None:
-        self.db.register("given", pa.table(columns))
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-        self.db.unregister("given")
+        self.ready: set[str] = set()
+
+    def _merges(self) -> dict:
+        """All ways to make a token of two others."""
+        pairs = np.fromiter(
+            (
+                (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
+                for token, rank in self.ranks.items()
+                for cut in range(1, len(token))
+                if token[:cut] in self.ranks and token[cut:] in self.ranks
+            ),
+            np.dtype((np.int32, 3)),
+        )
+        return dict(zip(("first", "second", "id"), pairs.T.copy()))
+
+    def _vocabulary(self) -> dict:
+        return {"id": list(self.ranks.values()), "characters": [t.decode("latin-1") for t in self.ranks]}
+
+    def _need(self, name: str, columns: Callable[[], dict]) -> None:
+        """Store a table when it is first used; a worker that only decodes has no merges."""
+        if name not in self.ready:
+            self.db.register("given", pa.table(columns()))
+            self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+            self.db.unregister("given")
+            self.ready.add(name)
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Packed ids of each piece."""
+        self._need("merges", self._merges)
         packed = [self.ranks[p].to_bytes(4, "little") if p in self.ranks else b"" for p in pieces]
         for query, lengths in ((SHORT_PIECES, range(LONG_PIECE)), (LONG_PIECES, range(LONG_PIECE, 1 << 62))):
             rest = [i for i, p in enumerate(pieces) if not packed[i] and len(p) in lengths]
@@ -197,6 +212,7 @@ class BytePairs:
 
     def decode(self, packed: list[bytes | None]) -> list[bytes]:
         """The bytes that each row's ids stand for."""
+        self._need("vocabulary", self._vocabulary)
         ids = np.frombuffer(b"".join(p or b"" for p in packed), "<u4")
         rows = np.repeat(np.arange(len(packed)), [len(p or b"") // 4 for p in packed])
         self.db.register("tokens", pa.table({"row": rows, "spot": np.arange(len(ids)), "id": ids.astype(np.int32)}))
@@ -227,9 +243,9 @@ def encode_texts(df: DataFrame, rank_file: bytes, text: str = "text", ids: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _byte_pairs(vocabulary.value)
-        for batch in batches:
+        for batch in parts(batches):
             texts = batch.column(text).to_pylist()
-            packed = [p for a, b in blocks(texts) for p in model.encode(texts[a:b])]
+            packed = [p for a, b in blocks(texts, ENCODED_CHARS) for p in model.encode(texts[a:b])]
             columns = [batch.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary())], [*(f.name for f in kept), ids])
 
@@ -243,10 +259,9 @@ def decode_ids(df: DataFrame, rank_file: bytes, ids: str = "token_ids", decoded:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _byte_pairs(vocabulary.value)
-        for batch in batches:
+        for batch in parts(batches):
             packed = batch.column(ids).to_pylist()
-            parts = blocks(packed, 4 * DECODED_TOKENS)
-            found = [x for a, b in parts for x in model.decode(packed[a:b])]
+            found = [x for a, b in blocks(packed, 4 * DECODED_TOKENS) for x in model.decode(packed[a:b])]
             columns = [batch.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.binary())], [*(f.name for f in kept), decoded])
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_CHARS = 1_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -21,6 +22,13 @@ _MIX = np.uint64(0xFF51AFD7ED558CCD)
 SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def blocks(texts: list[str | None], block_chars: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
     """Bounds of consecutive runs of texts that hold about ``block_chars`` each."""
     start = size = 0
