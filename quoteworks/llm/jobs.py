@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteworks.llm import byte_pairs, languages, repeated_lines, signature_forest, string_tiling
+from quoteworks.llm import byte_pairs, languages, perspectives, repeated_lines, signature_forest, string_tiling, toxicity
+from quoteworks.llm import repeated_passages as passages
+from quoteworks.llm.personal_data import personal_data_report
 from quoteworks.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -40,3 +42,23 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def kept_lines(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without lines that other documents repeat."""
     return repeated_lines.kept_line_digests(read_table(spark, root, "documents"))
+
+
+def speaker_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as training dialogue of each of its speakers."""
+    return perspectives.rotate_perspectives(read_table(spark, root, "conversations"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data_report(read_table(spark, root, "documents"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    return toxicity.toxic_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Long passages that documents repeat, and which one of each stays."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))
