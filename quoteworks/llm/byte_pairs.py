@@ -28,7 +28,7 @@ from quoteworks.llm.text_arrays import LETTER, SPACE, blocks, char_kinds, code_p
 
 # Pieces kept by a worker between batches, bytes from which a piece counts as long,
 # and what one query encodes or decodes at a time.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 300_000
 LONG_PIECE = 64
 ENCODED_CHARS = 500_000
 DECODED_TOKENS = 200_000
@@ -248,6 +248,7 @@ def encode_texts(df: DataFrame, rank_file: bytes, text: str = "text", ids: str =
             packed = [p for a, b in blocks(texts, ENCODED_CHARS) for p in model.encode(texts[a:b])]
             columns = [batch.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary())], [*(f.name for f in kept), ids])
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(encode, T.StructType([*kept, T.StructField(ids, T.BinaryType())]))
 
@@ -258,7 +259,7 @@ def decode_ids(df: DataFrame, rank_file: bytes, ids: str = "token_ids", decoded:
     kept = [f for f in df.schema.fields if f.name != decoded]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _byte_pairs(vocabulary.value)
+        model = BytePairs(vocabulary.value)  # nothing to remember, so idle workers stay small
         for batch in parts(batches):
             packed = batch.column(ids).to_pylist()
             found = [x for a, b in blocks(packed, 4 * DECODED_TOKENS) for x in model.decode(packed[a:b])]

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteworks.llm.text_arrays import LETTER, blocks, char_kinds, code_points, lower_case, mix, runs
+from quoteworks.llm.text_arrays import LETTER, blocks, char_kinds, code_points, lower_case, mix, parts, runs
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
+SCORED_CHARS = 300_000
 # A language uses a script if at least this share of its letters is written in it.
 SCRIPT_SHARE = 0.01
 OTHER_SCRIPT = -40.0
@@ -92,9 +93,9 @@ def learn(labelled: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in parts(batches):
             texts, langs = batch.column("text").to_pylist(), np.array(batch.column("lang").to_pylist(), object)
-            for a, b in blocks(texts):
+            for a, b in blocks(texts, SCORED_CHARS):
                 chars, starts, ends, cuts = _words(texts[a:b])
                 if not len(starts):
                     continue
@@ -194,11 +195,11 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in parts(batches, 4000):
             texts = batch.column("text").to_pylist()
             found: list[tuple] = [(UNKNOWN, 0.0, [])] * len(texts)
             mixed = []
-            for a, b in blocks(texts) if model.languages else ():
+            for a, b in blocks(texts, SCORED_CHARS) if model.languages else ():
                 chars, starts, ends, cuts = _words(texts[a:b])
                 if not len(starts):
                     continue
