@@ -4,14 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteworks.llm.hash_filter import hash_filter, may_hold
 from quoteworks.llm.text_arrays import blocks, shared_shingles
 from quoteworks.operators.graph import connected_components
 
 
+def _needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts that pairs name, and few others: most are left where they are instead of being shuffled."""
+    ids = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
+    table = texts.sparkSession.sparkContext.broadcast(hash_filter(ids.select(F.xxhash64("id").alias("hash")), "hash"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column("hash").to_numpy().view(np.uint64)
+            yield batch.select(["id", "text"]).filter(pa.array(may_hold(table.value, hashes)))
+
+    return texts.select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(pick, "id long, text string")
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those pairs ``(src, dst)`` of ``texts(id, text)`` whose whole shingle sets are alike enough."""
 
@@ -23,6 +38,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int
                 alike = pa.array((100 * both >= percent * either) & (either > 0))
                 yield batch.select(["src", "dst"]).slice(a, b - a).filter(alike)
 
+    texts = _needed(texts, pairs)
     with_text = pairs.join(texts.select(F.col("id").alias("src"), "text"), "src")
     with_both = with_text.join(texts.select(F.col("id").alias("dst"), F.col("text").alias("other")), "dst")
     return with_both.select("src", "dst", "text", "other").mapInArrow(compare, "src long, dst long")
@@ -49,6 +65,6 @@ def linked_groups(candidates: DataFrame, texts: DataFrame, shingle_words: int, p
         .where("_src <> _dst")
         .select("src", "dst")
         .join(best.withColumn("_tried", F.lit(True)), ["src", "dst"], "left_anti")
-    )
+    ).checkpoint()
     more = confirm(open_pairs, texts, shingle_words, percent)
     return connected_components(ids, links.union(more))

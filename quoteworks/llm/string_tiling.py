@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteworks.llm.hash_filter import hash_filter, may_hold
 from quoteworks.llm.text_arrays import blocks, letter_words, shingle_hashes
 
 TILE_WORDS = 5
 COVERAGE = 0.6
-# Size of the filter that tells which documents' words can be part of a match.
-FILTER_BITS = 25
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -74,22 +73,6 @@ def _item_words(batches: Iterator[pa.RecordBatch], tile_words: int) -> Iterator[
         )
 
 
-def _places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits of the filter that stand for a seed."""
-    return (seeds >> np.uint64(64 - FILTER_BITS)).astype(np.int64), (seeds & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A table of bits in which every seed's two are set; 4 MB for any number of seeds."""
-    high = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    low = F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = seeds.select(F.explode(F.array(high, low)).alias("bit"))
-    cells = bits.groupBy(F.shiftright("bit", 5).alias("cell")).agg(F.bit_or(F.expr("1L << CAST(bit & 31 AS INT)")).alias("bits")).toPandas()
-    table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
-    return table
-
-
 def _shared_stretches(batches: Iterator[pa.RecordBatch], table: np.ndarray, tile_words: int) -> Iterator[pa.RecordBatch]:
     """The stretches of each document that can be part of a match, with their seeds."""
     for batch in batches:
@@ -100,10 +83,7 @@ def _shared_stretches(batches: Iterator[pa.RecordBatch], table: np.ndarray, tile
             seeds, owner = shingle_hashes(words, cuts, tile_words)
             whole = np.isin(owner, long_enough)
             seeds, owner = seeds[whole], owner[whole]
-            hit = np.ones(len(seeds), bool)
-            for place in _places(seeds):
-                hit &= (table[place >> 5] >> (place & 31).astype(np.uint32)) & 1 > 0
-            hits = np.flatnonzero(hit)
+            hits = np.flatnonzero(may_hold(table, seeds))
             if not len(hits):
                 continue
             starts = np.arange(len(seeds)) - np.searchsorted(owner, owner) + cuts[owner]
@@ -154,7 +134,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, tile_words: int = TILE_WORDS, c
         .where(F.size("seeds") > 0)
     )
     item_seeds = items.select("item_id", F.size("item_words").alias("item_size"), F.explode(F.array_distinct("seeds")).alias("seed"))
-    table = docs.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
+    table = docs.sparkSession.sparkContext.broadcast(hash_filter(item_seeds, "seed"))
     stretches = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda batches: _shared_stretches(batches, table.value, tile_words),
         "doc_id long, start long, words array<long>, seeds array<long>",
