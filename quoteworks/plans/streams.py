@@ -21,10 +21,10 @@ from quoteworks.sources.topics import land_time_slices, land_topic_files, topic_
 from quoteworks.sources.workdir import new_work_dir
 from quoteworks.streaming import stateful
 from quoteworks.streaming.archive import ArchivePaths, run_until_done, start_archive
-from quoteworks.streaming.push import BackendRulesTransport, HttpTransport, post_envelopes
+from quoteworks.streaming.push import HttpTransport, NoEndpoint, post_envelopes
 
-# Session setting naming the serving endpoint; without it the backend's
-# acceptance rules answer in process.
+# Session setting naming the serving endpoint; without it nothing
+# is sent and every delivery status is NULL.
 SERVING_URL_CONF = "spark.quoteworks.serving.url"
 # Records before this instant form the first run of the restart job.
 RESTART_CUTOFF = "2024-05-20 00:00:00"
@@ -129,12 +129,12 @@ def stream_activity_sessions(spark: SparkSession, root: str, slices: int = 8) ->
 
 
 def transport_factory(spark: SparkSession):
-    """The configured serving endpoint, or the in-process backend rules."""
+    """The configured serving endpoint, or none, which leaves every status NULL."""
     url = spark.conf.get(SERVING_URL_CONF, None)
     ship_package(spark)
     if url:
         return lambda: HttpTransport(url)
-    return BackendRulesTransport
+    return NoEndpoint
 
 
 def serving_push(spark: SparkSession, root: str) -> DataFrame:

@@ -423,12 +423,13 @@ def quote_anomaly_model(
         F.percentile_approx(F.abs(F.col("r") - F.col("median_r")), 0.5, 10000).alias("mad_r")
     )
     model = model.join(dev, ["topic", "instrument"])
-    scored = rows.where(F.col("ts") >= F.lit(cutoff)).join(model, ["topic", "instrument"])
+    scored = rows.where(F.col("ts") >= F.lit(cutoff)).join(model, ["topic", "instrument"], "left")
     z = F.try_divide(F.col("r") - F.col("median_r"), F.col("mad_r") * F.lit(1.4826))
     scored = scored.withColumn("robust_z", z)
     bad = F.coalesce(F.abs("robust_z") > z_limit, F.lit(False))
     stuck = F.col("run_length") >= stuck_run
     score = F.greatest(F.coalesce(F.abs("robust_z"), F.lit(0.0)), F.when(stuck, F.lit(z_limit)).otherwise(F.lit(0.0)))
+    score = F.when(F.col("n_train").isNotNull(), score)  # an instrument without training quotes has no score
     return scored.select(
         "topic", "partition", "offset", "instrument", "ts", "price", "r", "robust_z", "run_length",
         bad.alias("bad_tick"), stuck.alias("stuck"), score.alias("score"),

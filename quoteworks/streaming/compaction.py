@@ -20,11 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def compact_archives(spark: SparkSession, rows: DataFrame, target: str, files_per_day: int = 1) -> str:
+def compact_archives(spark: SparkSession, rows: DataFrame, target: str) -> str:
     """Write ``rows`` partitioned by topic and day as a new version and point to it."""
     version = f"{target}/versions/{uuid.uuid4().hex}"
     (
-        rows.repartition(files_per_day, "topic", "day")
+        rows.hint("rebalance", "topic", "day")
         .write.mode("errorifexists")
         .partitionBy("topic", "day")
         .parquet(version)

@@ -3,7 +3,7 @@
 Posting happens on executors through ``mapInPandas``: one transport per
 partition, one POST per envelope with a timeout, and a failure recorded as
 a status row instead of stopping the batch.  The transport is injected, so
-the same job posts to a real endpoint or to an in-process stand-in.
+the same job posts to any endpoint.
 Delivery is at-least-once; ``(topic, partition, offset)`` travels with each
 post as its idempotency key, and the status table is written once per
 micro-batch, so a restarted stream neither re-posts delivered batches nor
@@ -12,8 +12,6 @@ re-evaluates them.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -54,21 +52,11 @@ class HttpTransport:
             return None, f"{type(exc).__name__}: {exc}"
 
 
-class BackendRulesTransport:
-    """Answers as the serving backend would, without a network.
-
-    400 unless the body is a JSON object with 'topic' and 'data', else 200;
-    used where no endpoint is configured.
-    """
+class NoEndpoint:
+    """Stands where no endpoint is configured: nothing is sent and no status comes back."""
 
     def post(self, body: str, idempotency_key: str) -> tuple[int | None, str | None]:
-        try:
-            parsed = json.loads(body)
-        except (TypeError, ValueError):
-            return 400, "not json"
-        if isinstance(parsed, dict) and "topic" in parsed and "data" in parsed:
-            return 200, None
-        return 400, "missing topic or data"
+        return None, "no endpoint configured"
 
 
 def post_envelopes(rows: DataFrame, make_transport) -> DataFrame:

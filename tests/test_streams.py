@@ -63,10 +63,11 @@ def test_serving_table_replay_replaces_its_rows(spark, sf0001, tmp_path):
 
     rows = feed_rows(read_table(spark, sf0001, "envelopes"))
     path = str(tmp_path / "serving")
-    serving.write_serving_table(rows, path)
-    first = serving.read_serving_table(spark, path).count()
-    serving.write_serving_table(rows, path)
-    assert serving.read_serving_table(spark, path).count() == first == rows.count()
+    early, late = rows.where("request_id % 2 = 0"), rows.where("request_id % 2 = 1")
+    for batch, part in (("a", early), ("b", late), ("a", early), ("b", late)):
+        serving.write_serving_table(part, path, batch)
+    stored = [r.request_id for r in serving.read_serving_table(spark, path).collect()]
+    assert sorted(stored) == sorted(r.request_id for r in rows.collect())
 
 
 def test_feed_scan_positions_are_dense_in_arrival_order(spark, sf0001):
