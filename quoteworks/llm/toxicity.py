@@ -19,6 +19,9 @@ FEATURES = 1 << 16
 FOLDS = 3
 # Labelled documents that are used for fitting, about; all documents are scored.
 MAX_LABELLED = 20_000
+# Partitions of the rows for fitting, whose number is bounded; each step of the
+# optimiser is a job over them, so more would only add waiting.
+TRAINING_PARTS = 12
 THRESHOLD = 0.5
 
 
@@ -46,9 +49,9 @@ def _fit(rows: DataFrame, category: str) -> LogisticRegressionModel:
     return model.setRawPredictionCol("_raw").setProbabilityCol("_probability").setPredictionCol("_predicted").fit(rows)
 
 
-def _predict(model: LogisticRegressionModel, rows: DataFrame, category: str) -> DataFrame:
-    scored = model.transform(rows)
-    return scored.withColumn(f"p_{category}", vector_to_array("_probability")[1]).drop("_raw", "_probability", "_predicted", "_inputs")
+def _predict(model: LogisticRegressionModel, inputs: DataFrame, name: str) -> DataFrame:
+    scored = model.transform(inputs)
+    return scored.withColumn(name, vector_to_array("_probability")[1]).drop("_raw", "_probability", "_predicted")
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_labelled: int = MAX_LABELLED, folds: int = FOLDS) -> ToxicityChain:
@@ -64,7 +67,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_lab
     # About max_labelled ids and labels, so the broadcast side has a fixed size.
     chosen = F.broadcast(labelled.where(chance < share * 1_000_000).dropDuplicates(["doc_id"]))
     rows = _features(docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("_fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(folds))))
-    rows = rows.drop("text").persist()
+    rows = rows.drop("text").repartition(TRAINING_PARTS).persist()
     models: dict[str, LogisticRegressionModel] = {}
     for place, category in enumerate(categories):
         inputs = _inputs(rows, list(models))
@@ -72,14 +75,13 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_lab
             break
         models[category] = _fit(inputs, category)
         if place + 1 < len(categories):
-            parts = []
+            scored, unseen = inputs, []
             for fold in range(folds):
                 others = inputs.where(F.col("_fold") != fold)
                 apart = _fit(others, category) if others.select(category).distinct().count() == 2 else models[category]
-                parts.append(_predict(apart, inputs.where(F.col("_fold") == fold), category))
-            joined = parts[0]
-            for part in parts[1:]:
-                joined = joined.union(part)
+                scored = _predict(apart, scored, f"_fold_{fold}")
+                unseen.append(F.when(F.col("_fold") == fold, F.col(f"_fold_{fold}")))
+            joined = scored.withColumn(f"p_{category}", F.coalesce(*unseen)).drop("_inputs", *(f"_fold_{fold}" for fold in range(folds)))
             seen, rows = rows, joined.persist()
             rows.count()
             seen.unpersist()
@@ -91,7 +93,7 @@ def score(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """``doc_id`` and ``p_<category>`` of every row, from the whole text."""
     scored, earlier = _features(docs.select("doc_id", "text")).drop("text"), []
     for category, model in chain.models.items():
-        scored = _predict(model, _inputs(scored, earlier), category)
+        scored = _predict(model, _inputs(scored, earlier), f"p_{category}").drop("_inputs")
         earlier.append(category)
     return scored.drop("_words")
 
