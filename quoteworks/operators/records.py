@@ -2,9 +2,9 @@
 
 A record is decodable when its value is UTF-8 text of a JSON object (a bare
 NaN number token is accepted).  Values are parsed once with every field as
-text and a corrupt-record column, so a quoted number, a JSON number and
-'N/A' all survive the parse and are coerced afterwards; a truncated or
-non-object value sets the corrupt column and is quarantined instead.
+text, so a quoted number, a JSON number and 'N/A' all survive the parse and
+are coerced afterwards; a truncated or non-object value, or one with anything
+behind the object, is quarantined instead.
 
 The strict decoders reproduce a consumer that declares 32-bit float fields:
 numeric text then becomes NULL and large values are rounded.
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteworks.functions.json_objects import END, with_json_object
 from quoteworks.functions.numeric import to_number
 from quoteworks.functions.text import parse_time_text
 
@@ -28,15 +29,10 @@ COIN_FIELDS = ("coin", "price", "market_cap", "24h_change", "volume", "time_now"
 STOCK_NUMERIC = ("price", "volume", "high_price", "percentage_change")
 COIN_NUMERIC = ("price", "market_cap", "24h_change", "volume")
 
-_CORRUPT = "_corrupt_record"
 # Every field any quote message can carry, read as text.
 _ALL_FIELDS = ("symbol", "coin", "price", "volume", "high_price", "percentage_change",
                "market_cap", "24h_change", "time_now")
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in _ALL_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_TEXT_TYPE = "struct<" + ",".join(f"`{name}`:string" for name in (*_ALL_FIELDS, END)) + ">"
 
 
 def value_text(value: Column) -> Column:
@@ -49,23 +45,19 @@ def key_text(key: Column) -> Column:
     return F.nullif(key.cast("string"), F.lit(""))
 
 
-def with_parsed_value(records: DataFrame) -> DataFrame:
+def with_parsed_value(records: DataFrame, type_name: str = _TEXT_TYPE) -> DataFrame:
     """Add ``_msg`` (the value parsed with text fields) and ``_reason``.
 
     ``_reason`` is NULL for a decodable record, else 'null', 'empty' or
     'malformed'.
     """
-    text = value_text(F.col("value"))
-    # The one-element explode keeps later filters on the parsed message from
-    # being pushed below the parse, which would run the JSON parser twice.
-    parsed = records.select("*", F.explode(F.array(F.from_json(text, _TEXT_SCHEMA, _PARSE_OPTIONS))).alias("_msg"))
+    parsed = with_json_object(records, value_text(F.col("value")), type_name, "_msg")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))
         .when(F.octet_length("value") == 0, F.lit("empty"))
-        .when(~F.is_valid_utf8("value"), F.lit("malformed"))
-        .when(F.col("_msg").isNull() | F.col(f"_msg.{_CORRUPT}").isNotNull(), F.lit("malformed"))
+        .when(~F.col("_msg_valid"), F.lit("malformed"))
     )
-    return parsed.withColumn("_reason", reason)
+    return parsed.withColumn("_reason", reason).drop("_msg_valid")
 
 
 def _field(name: str) -> Column:
@@ -176,20 +168,11 @@ def classify_records(records: DataFrame) -> DataFrame:
     """Tag each decodable message by the keys it carries, whatever its topic.
 
     'financial' if the object has the key 'symbol' (even when null), else
-    'crypto' if it has 'coin', else NULL.  Key presence is read from the
-    object's key list; a bare NaN token makes that list unreadable, so the
-    presence test then falls back to a key search in the text.
+    'crypto' if it has 'coin', else NULL.  Keys of nested objects don't count.
     """
-    parsed = with_parsed_value(records).where(F.col("_reason").isNull())
-    text = value_text(F.col("value"))
-    keys = F.json_object_keys(text)
-
-    def has_key(name: str) -> Column:
-        by_keys = F.array_contains(keys, F.lit(name))
-        by_text = text.rlike(r'[{,]\s*"' + name + r'"\s*:')
-        return F.coalesce(by_keys, by_text)
-
-    kind = F.when(has_key("symbol"), F.lit("financial")).when(has_key("coin"), F.lit("crypto"))
+    parsed = with_parsed_value(records, "map<string,string>").where(F.col("_reason").isNull())
+    keys = F.map_keys("_msg")
+    kind = F.when(F.array_contains(keys, "symbol"), F.lit("financial")).when(F.array_contains(keys, "coin"), F.lit("crypto"))
     return parsed.select("topic", "partition", "offset", kind.alias("kind"))
 
 

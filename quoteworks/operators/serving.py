@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteworks.functions.json_objects import with_json_object
 from quoteworks.operators.records import CRYPTO_TOPIC, FINANCIAL_TOPIC
 from quoteworks.operators.responses import body_entries, variant_number, variant_text
 
@@ -15,6 +16,8 @@ TOPIC_OF_FEED = {feed: topic for topic, feed in FEED_OF_TOPIC.items()}
 # The payload key naming the instrument in each feed.
 ID_KEY_OF_FEED = {FINANCIAL_TOPIC: "symbol", CRYPTO_TOPIC: "coin"}
 
+_SERVED_TYPE = "symbol string, coin string, price double, volume double, time_now string"
+
 
 def feed_topic(topic: Column) -> Column:
     """'financial' for the stock topic, 'crypto' for the coin topic."""
@@ -67,6 +70,11 @@ def wrap_envelopes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("body", envelope_body(rows))
 
 
+def last_value(entries: Column, key: str) -> Column:
+    """Value of the last of ``entries`` that has ``key``."""
+    return F.try_element_at(F.filter(entries, lambda x: x["key"] == key), F.lit(-1))["value"]
+
+
 def assess_envelopes(envelopes: DataFrame) -> DataFrame:
     """Answer each envelope as the backend does and route it to a feed.
 
@@ -74,14 +82,14 @@ def assess_envelopes(envelopes: DataFrame) -> DataFrame:
     (a JSON null under 'data' counts).  A 200 envelope goes to
     'financial_data' or 'crypto_data' when its topic is exactly 'financial'
     or 'crypto'; any other topic is dropped but still answered 200.
-    ``reason`` explains every rejected or dropped row.  Adds ``_entries``.
+    Of a repeated key the last value counts.  ``reason`` explains every
+    rejected or dropped row.
     """
-    entries = body_entries(F.col("body"))
-    assessed = envelopes.withColumn("_entries", entries)
-    e = F.col("_entries")
-    has_topic = F.map_contains_key(e, F.lit("topic"))
-    has_data = F.map_contains_key(e, F.lit("data"))
-    topic = variant_text(F.try_element_at(e, F.lit("topic")))
+    read = with_json_object(envelopes, F.col("body"), "map<string,string>", "_top")
+    assessed = read.withColumn("_top", F.when(F.col("_top_valid"), F.map_entries("_top"))).drop("_top_valid")
+    e = F.col("_top")
+    has_topic, has_data = (F.array_contains(e.getField("key"), key) for key in ("topic", "data"))
+    topic = last_value(e, "topic")
     status = F.when(e.isNotNull() & has_topic & has_data, F.lit(200)).otherwise(F.lit(400))
     feed = F.when(status == 200, F.when(topic == "financial", F.lit(FINANCIAL_TOPIC)).when(
         topic == "crypto", F.lit(CRYPTO_TOPIC)))
@@ -109,24 +117,33 @@ def feed_rows(envelopes: DataFrame) -> DataFrame:
     volume are data's JSON numbers only.
     """
     assessed = assess_envelopes(envelopes).where(F.col("feed").isNotNull())
-    data = F.try_element_at(F.col("_entries"), F.lit("data"))
-    assessed = assessed.withColumn("_data", data)
-    d = F.col("_data")
+    # Variants keep the types of values apart, but refuse objects with repeated keys;
+    # those are read by field instead, where the last value counts.
+    entries = F.map_entries(body_entries(F.col("body")))
+    plain = F.from_json(last_value(F.col("_top"), "data"), _SERVED_TYPE)
+    assessed = assessed.select("*", F.explode(F.array(F.struct(last_value(entries, "data").alias("data"), entries.isNull().alias("repeats")))).alias("_read"))
+    assessed = assessed.withColumn("_plain", F.when(F.col("_read.repeats"), plain))
+    d = F.col("_read.data")
 
     def field(name: str) -> Column:
         return F.try_variant_get(d, f"$['{name}']", "variant")
 
-    instrument = F.when(F.col("feed") == FINANCIAL_TOPIC, variant_text(field("symbol"))).otherwise(
-        variant_text(field("coin"))
+    def served(value: Column, name: str) -> Column:
+        return F.coalesce(value, F.col("_plain").getField(name)).alias(name)
+
+    stock = F.col("feed") == FINANCIAL_TOPIC
+    instrument = F.coalesce(
+        F.when(stock, variant_text(field("symbol"))).otherwise(variant_text(field("coin"))),
+        F.when(stock, F.col("_plain.symbol")).otherwise(F.col("_plain.coin")),
     )
-    payload = F.when(~F.is_variant_null(d), F.to_json(d))
+    payload = F.when(F.col("_read.repeats"), last_value(F.col("_top"), "data")).when(~F.is_variant_null(d), F.to_json(d))
     return assessed.select(
         "feed",
         "request_id",
         "received_at",
         payload.alias("payload"),
         instrument.alias("instrument"),
-        variant_number(field("price")).alias("price"),
-        variant_number(field("volume")).alias("volume"),
-        variant_text(field("time_now")).alias("time_now"),
+        served(variant_number(field("price")), "price"),
+        served(variant_number(field("volume")), "volume"),
+        served(variant_text(field("time_now")), "time_now"),
     )

@@ -28,6 +28,9 @@ from quoteworks.streaming.push import HttpTransport, NoEndpoint, post_envelopes
 SERVING_URL_CONF = "spark.quoteworks.serving.url"
 # Records before this instant form the first run of the restart job.
 RESTART_CUTOFF = "2024-05-20 00:00:00"
+# Replays hand a stream this many records at a time, in at least so many triggers.
+RECORDS_PER_TRIGGER = 5_000_000
+MIN_TRIGGERS = 8
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -95,36 +98,39 @@ def stream_to_batch_parity(spark: SparkSession, root: str, max_records: int = 10
     return out[0].unionByName(out[1])
 
 
-def _sliced_stream(spark: SparkSession, root: str, work: str, slices: int) -> DataFrame:
-    landing = land_time_slices(spark, _records(spark, root), f"{work}/landing", slices)
+def _sliced_stream(spark: SparkSession, root: str, work: str, per_trigger: int) -> DataFrame:
+    """The topics in record-time order, in about ``per_trigger`` records a trigger."""
+    recs = _records(spark, root)
+    slices = max(MIN_TRIGGERS, -(-recs.count() // per_trigger))
+    landing = land_time_slices(spark, recs, f"{work}/landing", slices)
     return topic_file_stream(spark, landing, max_files_per_trigger=1)
 
 
-def stream_windowed_price(spark: SparkSession, root: str, slices: int = 8) -> DataFrame:
+def stream_windowed_price(spark: SparkSession, root: str, per_trigger: int = RECORDS_PER_TRIGGER) -> DataFrame:
     """Five-minute tumbling windows of price per instrument, late records bounded by a watermark."""
     work = new_work_dir(spark, "windowed_price")
-    stream = _sliced_stream(spark, root, work, slices)
+    stream = _sliced_stream(spark, root, work, per_trigger)
     return stateful.run_windowed_price(spark, stream, work)
 
 
-def stream_dedup(spark: SparkSession, root: str, slices: int = 8) -> DataFrame:
+def stream_dedup(spark: SparkSession, root: str, per_trigger: int = RECORDS_PER_TRIGGER) -> DataFrame:
     """Republished copies dropped from the streams within one hour."""
     work = new_work_dir(spark, "stream_dedup")
-    stream = _sliced_stream(spark, root, work, slices)
+    stream = _sliced_stream(spark, root, work, per_trigger)
     return stateful.run_dedup(spark, stream, work)
 
 
-def stream_latest_price(spark: SparkSession, root: str, slices: int = 8) -> DataFrame:
+def stream_latest_price(spark: SparkSession, root: str, per_trigger: int = RECORDS_PER_TRIGGER) -> DataFrame:
     """A continuously updated serving table of each instrument's latest price."""
     work = new_work_dir(spark, "latest_price")
-    stream = _sliced_stream(spark, root, work, slices)
+    stream = _sliced_stream(spark, root, work, per_trigger)
     return stateful.run_latest_price(spark, stream, work)
 
 
-def stream_activity_sessions(spark: SparkSession, root: str, slices: int = 8) -> DataFrame:
+def stream_activity_sessions(spark: SparkSession, root: str, per_trigger: int = RECORDS_PER_TRIGGER) -> DataFrame:
     """Activity sessions per instrument, split by silences of more than ten minutes."""
     work = new_work_dir(spark, "sessions")
-    stream = _sliced_stream(spark, root, work, slices)
+    stream = _sliced_stream(spark, root, work, per_trigger)
     return stateful.run_sessions(spark, stream, work)
 
 
@@ -146,9 +152,11 @@ def serving_push(spark: SparkSession, root: str) -> DataFrame:
 
 
 def http_push_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Envelopes of the decoded quotes posted in one batch, with a status per record."""
+    """Envelopes of the decoded quotes posted once, in one batch, with a stored status per record."""
     rows = wrap_envelopes(serving_rows(decoded(spark, root)))
-    return post_envelopes(rows, transport_factory(spark))
+    statuses = f"{new_work_dir(spark, 'http_push')}/statuses"
+    post_envelopes(rows, transport_factory(spark)).write.parquet(statuses)
+    return spark.read.parquet(statuses)
 
 
 def consumer_fanout(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ ship a zip of the package to the cluster once per session.
 
 from __future__ import annotations
 
+import io
 import os
 import zipfile
 
@@ -20,20 +21,18 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(_SHIPPED_CONF, None):
         return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = new_work_dir(spark, "pyfiles")
-    if "://" in folder and not folder.startswith("file:"):
-        local_folder = None
-    else:
-        local_folder = folder.replace("file:", "")
-    if local_folder is None:
-        return
-    os.makedirs(local_folder, exist_ok=True)
-    archive = os.path.join(local_folder, "quoteworks.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    # Written through Hadoop, as the shared folder can be in any store that Spark knows.
+    archive = f"{new_work_dir(spark, 'pyfiles')}/quoteworks.zip"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
+    out.write(packed.getvalue())
+    out.close()
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, archive)

@@ -1,6 +1,6 @@
 """Decoding topic records: lenient and strict decoders, quarantine, classification."""
 
-from quoteworks.operators import records
+from quoteworks.operators import records, serving
 
 
 def _records(spark, values, topic="financial_data", keys=None):
@@ -72,3 +72,29 @@ def test_classify_by_keys(spark):
               '{"symbol": "A", "price": NaN}', "junk"]
     got = {r["offset"]: r["kind"] for r in records.classify_records(_records(spark, values)).collect()}
     assert got == {0: "financial", 1: "crypto", 2: "financial", 3: None, 4: "financial"}
+
+
+def test_only_one_whole_object_is_json(spark):
+    # Deliberately corrupted text, made up for the test.
+    values = [
+        '{"symbol":"A"}{"symbol":"B"}', '{"symbol":"A"},{"symbol":"B"}', '{"symbol":"A"}]', '{"symbol":"A"} x', "{'symbol':'A'}",
+        '{"price":Infinity}', '{"price":-INF}', "5", "null", " ",
+        ' {"symbol":"Infinity \\" INF","price":NaN}\n', '{"a":{"symbol":1},"price":NaN}', '{"symbol":null,"coin":"c"}', '{"coin":"c"}',
+    ]
+    rows = _records(spark, values)
+    assert {r.offset for r in records.quarantine_records(rows).collect()} == set(range(10))
+    assert {r.offset: r.kind for r in records.classify_records(rows).collect()} == {10: "financial", 11: None, 12: "financial", 13: "crypto"}
+
+
+def test_envelopes_need_json_and_the_last_repeated_key_counts(spark):
+    # Deliberately corrupted text, made up for the test.
+    bodies = [
+        '{"topic":"financial","data":{}}{}', "{'topic':'financial','data':1}", "", None, '{"topic":"financial"}',
+        '{"topic":"x","data":1,"topic":"crypto"}', '{"topic":"financial","data":{"symbol":"A","price":1,"price":2.5}}',
+        '{"topic":"financial","data":null}', '{"topic":"Financial","data":1}',
+    ]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string").selectExpr("*", "timestamp'2024-01-01' AS received_at")
+    found = {r.request_id: (r.status, r.feed) for r in serving.envelope_decisions(rows).collect()}
+    assert found == {i: (400, None) for i in range(5)} | {5: (200, "crypto_data"), 6: (200, "financial_data"), 7: (200, "financial_data"), 8: (200, None)}
+    served = {r.request_id: (r.instrument, r.price, r.payload) for r in serving.feed_rows(rows).collect()}
+    assert served == {5: (None, None, "1"), 6: ("A", 2.5, '{"symbol":"A","price":1,"price":2.5}'), 7: (None, None, None)}
