@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ FEATURES = 1 << 16
 FOLDS = 3
 # Labelled documents that are used for fitting, about; all documents are scored.
 MAX_LABELLED = 20_000
-# Partitions of the rows for fitting, whose number is bounded; each step of the
-# optimiser is a job over them, so more would only add waiting.
-TRAINING_PARTS = 12
+# Partitions of the rows for fitting, whose number is bounded.  Each step of the
+# optimiser is a job over them; up to four are added up without another shuffle.
+TRAINING_PARTS = 4
 THRESHOLD = 0.5
 
 
@@ -39,9 +41,20 @@ def _features(docs: DataFrame) -> DataFrame:
     return hashing.transform(docs.withColumn("_terms", words)).drop("_terms")
 
 
+@F.udf(VectorUDT())
+def _extended(words: SparseVector, more: list[float]) -> SparseVector:
+    places = np.arange(words.size, words.size + len(more))
+    return SparseVector(words.size + len(more), np.append(words.indices, places), np.append(words.values, more))
+
+
 def _inputs(scored: DataFrame, earlier: list[str]) -> DataFrame:
-    columns = ["_words", *(f"p_{c}" for c in earlier)]
-    return VectorAssembler(inputCols=columns, outputCol="_inputs").transform(scored)
+    """Add ``_inputs``: the words and the probabilities of earlier categories.
+
+    Spark's own assembler would name each of the many word features in the column's
+    metadata, which makes every later plan take minutes.
+    """
+    words = F.col("_words")
+    return scored.withColumn("_inputs", _extended(words, F.array(*(f"p_{c}" for c in earlier))) if earlier else words)
 
 
 def _fit(rows: DataFrame, category: str) -> LogisticRegressionModel:
