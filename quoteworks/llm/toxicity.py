@@ -8,8 +8,10 @@ that have not seen the document, as they do later on.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -57,11 +59,20 @@ def _inputs(scored: DataFrame, earlier: list[str]) -> DataFrame:
     return scored.withColumn("_inputs", _extended(words, F.array(*(f"p_{c}" for c in earlier))) if earlier else words)
 
 
-def _fit(rows: DataFrame, category: str) -> LogisticRegressionModel:
+def _fit(rows: DataFrame, category: str) -> LogisticRegressionModel | None:
+    """A model of the category; none if the rows don't hold both of its values."""
+    if rows.select(category).distinct().count() < 2:
+        return None
     model = LogisticRegression(featuresCol="_inputs", labelCol=category, regParam=0.01, maxIter=40, standardization=False)
     return model.setRawPredictionCol("_raw").setProbabilityCol("_probability").setPredictionCol("_predicted").fit(rows)
 
 
+def _fit_each(parts: list[DataFrame], category: str) -> list[LogisticRegressionModel | None]:
+    """A model of each part.  A fit is a row of short jobs, so the parts take turns on the executors."""
+    with ThreadPool(len(parts)) as pool:
+        return pool.map(inheritable_thread_target(lambda rows: _fit(rows, category)), parts)
+
+
 def _predict(model: LogisticRegressionModel, inputs: DataFrame, name: str) -> DataFrame:
     scored = model.transform(inputs)
     return scored.withColumn(name, vector_to_array("_probability")[1]).drop("_raw", "_probability", "_predicted")
@@ -82,17 +93,18 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_lab
     rows = _features(docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("_fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(folds))))
     rows = rows.drop("text").repartition(TRAINING_PARTS).persist()
     models: dict[str, LogisticRegressionModel] = {}
+    rows.count()
     for place, category in enumerate(categories):
         inputs = _inputs(rows, list(models))
-        if inputs.select(category).distinct().count() < 2:
+        needed = range(folds) if place + 1 < len(categories) else ()
+        model, *apart = _fit_each([inputs, *(inputs.where(F.col("_fold") != fold) for fold in needed)], category)
+        if model is None:
             break
-        models[category] = _fit(inputs, category)
-        if place + 1 < len(categories):
+        models[category] = model
+        if apart:
             scored, unseen = inputs, []
-            for fold in range(folds):
-                others = inputs.where(F.col("_fold") != fold)
-                apart = _fit(others, category) if others.select(category).distinct().count() == 2 else models[category]
-                scored = _predict(apart, scored, f"_fold_{fold}")
+            for fold in needed:
+                scored = _predict(apart[fold] or model, scored, f"_fold_{fold}")
                 unseen.append(F.when(F.col("_fold") == fold, F.col(f"_fold_{fold}")))
             joined = scored.withColumn(f"p_{category}", F.coalesce(*unseen)).drop("_inputs", *(f"_fold_{fold}" for fold in range(folds)))
             seen, rows = rows, joined.persist()
