@@ -70,7 +70,7 @@ def _fit(rows: DataFrame, category: str) -> LogisticRegressionModel | None:
 def _fit_each(parts: list[DataFrame], category: str) -> list[LogisticRegressionModel | None]:
     """A model of each part.  A fit is a row of short jobs, so the parts take turns on the executors."""
     with ThreadPool(len(parts)) as pool:
-        return pool.map(inheritable_thread_target(lambda rows: _fit(rows, category)), parts)
+        return pool.map(inheritable_thread_target(parts[0].sparkSession)(lambda rows: _fit(rows, category)), parts)
 
 
 def _predict(model: LogisticRegressionModel, inputs: DataFrame, name: str) -> DataFrame:
