@@ -10,7 +10,7 @@ partition with offsets rising in write order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteworks.operators.ordering import with_positions
@@ -19,6 +19,7 @@ from quoteworks.operators.records import CRYPTO_TOPIC, FINANCIAL_TOPIC
 _JSON = {"ignoreNullFields": "false"}
 # Coin quotes carry no volume; the producer writes this text in its place.
 COIN_VOLUME_TEXT = "N/A"
+_LOG_SCHEMA = "topic string, key binary, value binary, partition int, offset long"
 
 
 def record_key(symbol: Column) -> Column:
@@ -84,10 +85,27 @@ def with_offsets(recs: DataFrame) -> DataFrame:
 
 
 def write_topic_log(recs: DataFrame, path: str) -> None:
-    """Append records to a file-backed topic log, one folder per topic and partition."""
+    """Write records as a new topic log, one folder per topic and partition.
+
+    A topic without records gets no folder.
+    """
     with_offsets(recs).write.mode("errorifexists").partitionBy("topic", "partition").parquet(path)
 
 
+def read_topic_log(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a topic log; none if nothing was published."""
+    return spark.read.schema(_LOG_SCHEMA).parquet(path)
+
+
+def write_deliveries(spark: SparkSession, log_path: str, path: str) -> None:
+    """Write one row per record that the log holds: its place, the file and when that was stored."""
+    stored = read_topic_log(spark, log_path).select(
+        "topic", "partition", "offset",
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_modification_time").alias("stored_at"),
+    )
+    stored.write.mode("errorifexists").parquet(path)
+
+
 def kafka_sink_options(bootstrap_servers: str) -> dict[str, str]:
     """Options for ``write.format("kafka")``: a write counts once all replicas acknowledge."""
     return {"kafka.bootstrap.servers": bootstrap_servers, "kafka.acks": "all"}

@@ -14,18 +14,27 @@ from quoteworks.operators.correlation import pairwise_correlation
 from quoteworks.operators.graph import connected_components
 from quoteworks.operators.quotes import hour_of
 from quoteworks.sources.tables import read_table
+from quoteworks.sources.workdir import new_work_dir
 
 
 def _stock_inputs(spark: SparkSession, root: str):
     return read_table(spark, root, "price_bars"), read_table(spark, root, "stock_responses")
 
 
-def stock_quotes_build(spark: SparkSession, root: str) -> DataFrame:
+def stock_quotes(spark: SparkSession, root: str) -> DataFrame:
     """One stock quote per poll and symbol: bars first, the fallback response per missing pair."""
     bars, resp = _stock_inputs(spark, root)
     return stocks.failover_by_symbol(stocks.primary_quotes(bars), stocks.fallback_quotes(resp))
 
 
+def stock_quotes_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stock quote table and read it back."""
+    path = new_work_dir(spark, "stock_quotes")
+    quotes = stock_quotes(spark, root)
+    quotes.write.parquet(path)
+    return spark.read.schema(quotes.schema).parquet(path)
+
+
 def stock_quotes_poll_scope(spark: SparkSession, root: str) -> DataFrame:
     """Stock quotes with poll-wide failover: an error refetches the whole poll."""
     bars, resp = _stock_inputs(spark, root)
@@ -37,7 +46,7 @@ def failover_scope_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per poll, where poll-wide and per-symbol failover pick different quotes."""
     keys = ["poll_id", "symbol", "source"]
     poll = stock_quotes_poll_scope(spark, root).select(*keys).withColumn("_p", F.lit(1))
-    sym = stock_quotes_build(spark, root).select(*keys).withColumn("_s", F.lit(1))
+    sym = stock_quotes(spark, root).select(*keys).withColumn("_s", F.lit(1))
     rows = poll.join(sym, keys, "full_outer")
     per_row = rows.groupBy("poll_id").agg(
         F.count(F.when(F.col("_s").isNull(), 1)).alias("only_poll"),
@@ -146,7 +155,7 @@ def coin_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def fallback_share(spark: SparkSession, root: str) -> DataFrame:
     """Per stock, the share of its quotes that came from the fallback provider."""
-    quotes = stock_quotes_build(spark, root)
+    quotes = stock_quotes(spark, root)
     per_symbol = quotes.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("quotes"),
         F.count(F.when(F.col("source") == "fallback", 1)).alias("fallback"),
@@ -173,7 +182,7 @@ def _poll_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _quotes_in_poll_order(spark: SparkSession, root: str) -> DataFrame:
-    quotes = stock_quotes_build(spark, root)
+    quotes = stock_quotes(spark, root)
     return quotes.join(_poll_order(spark, root), ["poll_id", "symbol"], "left")
 
 
@@ -184,7 +193,7 @@ def _symbol_order() -> Window:
 def missing_quote_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive polls in which a watchlist stock got no quote at all."""
     polls = _poll_order(spark, root)
-    quoted = stock_quotes_build(spark, root).select("poll_id", "symbol").distinct().withColumn("_q", F.lit(1))
+    quoted = stock_quotes(spark, root).select("poll_id", "symbol").distinct().withColumn("_q", F.lit(1))
     marked = polls.join(quoted, ["poll_id", "symbol"], "left").withColumn("missing", F.col("_q").isNull())
     order = _symbol_order()
     marked = marked.withColumn("_i", F.row_number().over(order)).withColumn(

@@ -291,10 +291,10 @@ def linear_trend_forecast(spark: SparkSession, root: str, min_days: int = 5) ->
 
 def keyed_json_encode(spark: SparkSession, root: str) -> DataFrame:
     """Built stock quotes as topic key and value bytes, checked by decoding them back."""
-    from quoteworks.plans.providers import stock_quotes_build
+    from quoteworks.plans.providers import stock_quotes
     from quoteworks.operators.publish import encode_stock_records
 
-    encoded = encode_stock_records(stock_quotes_build(spark, root))
+    encoded = encode_stock_records(stock_quotes(spark, root))
     decoded_back = records.with_parsed_value(encoded)
     msg = F.col("_msg")
     same = F.lit(True)
@@ -307,25 +307,29 @@ def keyed_json_encode(spark: SparkSession, root: str) -> DataFrame:
     return decoded_back.select("poll_id", "symbol", "key", "value", ok.alias("roundtrip"))
 
 
-def quote_publish(spark: SparkSession, root: str, partitions: int = 3) -> DataFrame:
-    """Every built stock and coin quote as a keyed JSON record for its topic."""
-    from quoteworks.operators.publish import publish_records
-    from quoteworks.plans.providers import coin_quotes_build, stock_quotes_build
+def publish_quotes(spark: SparkSession, root: str, path: str, partitions: int = 3) -> DataFrame:
+    """Write every built stock and coin quote to a new topic log at ``path`` and read the log."""
+    from quoteworks.operators.publish import publish_records, read_topic_log, write_topic_log
+    from quoteworks.plans.providers import coin_quotes_build, stock_quotes
 
-    return publish_records(stock_quotes_build(spark, root), coin_quotes_build(spark, root), partitions).select(
-        "topic", "key", F.col("value").cast("string").alias("value"), "partition"
-    )
+    write_topic_log(publish_records(stock_quotes(spark, root), coin_quotes_build(spark, root), partitions), path)
+    return read_topic_log(spark, path).select("topic", "key", "value", "partition", "offset")
+
+
+def quote_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every built stock and coin quote as a keyed JSON record of its topic."""
+    published = publish_quotes(spark, root, new_work_dir(spark, "published"))
+    return published.select("topic", "key", F.col("value").cast("string").alias("value"), "partition")
 
 
-def topic_sink(spark: SparkSession, root: str, partitions: int = 3) -> DataFrame:
-    """Write the published records to topic logs and read back what was written."""
-    from quoteworks.operators.publish import publish_records, write_topic_log
-    from quoteworks.plans.providers import coin_quotes_build, stock_quotes_build
+def topic_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quote records to a topic log, with a table of deliveries beside it, and read the log."""
+    from quoteworks.operators.publish import write_deliveries
 
-    recs = publish_records(stock_quotes_build(spark, root), coin_quotes_build(spark, root), partitions)
-    path = new_work_dir(spark, "topic_log")
-    write_topic_log(recs, path)
-    return spark.read.parquet(path).select("topic", "key", "value", "partition", "offset")
+    folder = new_work_dir(spark, "topic_sink")
+    published = publish_quotes(spark, root, f"{folder}/log")
+    write_deliveries(spark, f"{folder}/log", f"{folder}/deliveries")
+    return published
 
 
 def approx_hourly_volume_sketch(spark: SparkSession, root: str) -> DataFrame:
