@@ -34,6 +34,16 @@ _MOD_97 = (
     "(rest, c) -> (rest * IF(c RLIKE '[A-Z]', 100, 10) + CAST(conv(IF(c = '', '0', c), 36, 10) AS INT)) % 97) = 1"
 )
 
+# Length of an IBAN without spaces, and the countries that use it.  A pattern that
+# reads any length would take the words or numbers after the IBAN into it.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items())
+
 # A match starts where the one before ended or where no character of its first run
 # precedes; other places can't match, and long runs are read once.
 KINDS = (
@@ -41,7 +51,7 @@ KINDS = (
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}", f"value RLIKE '^{_PART}([.]{_PART}){{3}}$'", 0.6, r"\bip\b|host|server|address"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", f"length({_DIGITS}) BETWEEN 13 AND 19 AND luhn_check({_DIGITS})", 0.6, "card|visa|credit|karte|tarjeta|carte"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15", 0.6, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _MOD_97, 0.6, "iban|bank|konto|account"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", _MOD_97, 0.6, "iban|bank|konto|account"),
     Kind("account", r"(?<![0-9.+-])[0-9]{6,12}+(?![0-9.-])", "true", 0.3, r"account|acct|passport|konto|cuenta|compte"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")

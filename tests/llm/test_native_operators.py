@@ -38,6 +38,14 @@ def test_personal_data_kinds_checks_and_context(spark, make_docs):
     assert found[9] == [("email", 3, 9)] and not any(found[i] for i in (6, 7, 8, 10, 11))
 
 
+def test_bank_numbers_end_where_their_country_says(spark, make_docs):
+    # The bank numbers are public examples; the rest is made up for the test.
+    iban, spaced = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00"
+    texts = [f"{iban} Please pay", f"{spaced} BIC COBADEFF", f"{spaced} 250 EUR", f"{iban} {spaced}", f"{iban}7", f"{iban[:-1]}1 Please"]
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["personal_data"] if s["kind"] == "iban"] for r in find_personal_data(make_docs(texts)).collect()}
+    assert found == {0: [(0, 22)], 1: [(0, 27)], 2: [(0, 27)], 3: [(0, 22), (23, 50)], 4: [], 5: []}
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # An invented conversation of three speakers, with an unnamed turn.
     rows = [(1, 0, "system", "Rules"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "Hm"), (2, 0, "system", "alone"), (None, 0, "ann", "x")]
