@@ -52,31 +52,46 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", f"length({_DIGITS}) BETWEEN 13 AND 19 AND luhn_check({_DIGITS})", 0.6, "card|visa|credit|karte|tarjeta|carte"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15", 0.6, "phone|call|tel|mobile|fax"),
     Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", _MOD_97, 0.6, "iban|bank|konto|account"),
-    Kind("account", r"(?<![0-9.+-])[0-9]{6,12}+(?![0-9.-])", "true", 0.3, r"account|acct|passport|konto|cuenta|compte"),
+    Kind("account", r"(?<![0-9+-])(?<![0-9]\.)[0-9]{6,12}+(?![0-9-]|\.[0-9])", "true", 0.3, r"account|acct|passport|konto|cuenta|compte"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 _SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 
 def _located(kind: Kind) -> Column:
-    """Valid spans of a kind from its matches and the text between them."""
+    """Spans of a kind from its matches and the text between them, each with the text around it."""
     matches, between = F.col(f"_{kind.name}"), F.split("_text", kind.pattern, -1)
 
     def place(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["before"])
         end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["before"], F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        before = F.right(F.concat(state["tail"], F.right(pair["before"], F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
+        around = F.concat_ws("\n", before, pair["after"])
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), around.alias("around"))
+        tail = F.right(F.concat(before, pair["value"]), F.lit(CONTEXT_CHARS))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.concat(state["found"], F.array(span)).alias("found"))
+
+    nothing = F.struct(
+        F.lit(0).alias("at"), F.lit("").alias("tail"),
+        F.expr("CAST(array() AS array<struct<start:int,end:int,value:string,around:string>>)").alias("found"),
+    )
+    # The text after each match, put together from the last one back to the first.
+    pieces = F.arrays_zip(F.slice(between, F.lit(2), F.size(matches)).alias("text"), F.slice(matches, F.lit(2), F.size(matches)).alias("value"))
+
+    def follow(after: Column, piece: Column) -> Column:
+        text = F.concat(F.left(piece["text"], F.lit(CONTEXT_CHARS)), F.coalesce(piece["value"], F.lit("")), F.coalesce(F.get(after, F.lit(0)), F.lit("")))
+        return F.concat(F.array(F.left(text, F.lit(CONTEXT_CHARS))), after)
 
-    nothing = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int,value:string,before:string>>)").alias("found"))
-    pairs = F.arrays_zip(matches.alias("value"), F.slice(between, F.lit(1), F.size(matches)).alias("before"))
-    pairs = F.transform(pairs, lambda p: F.struct(p["value"].alias("value"), p["before"].alias("before")))
+    pieces = F.transform(pieces, lambda p: F.struct(p["text"].alias("text"), p["value"].alias("value")))
+    after = F.aggregate(F.reverse(pieces), F.expr("CAST(array() AS array<string>)"), follow)
+    pairs = F.arrays_zip(matches.alias("value"), F.slice(between, F.lit(1), F.size(matches)).alias("before"), after.alias("after"))
+    pairs = F.transform(pairs, lambda p: F.struct(p["value"].alias("value"), p["before"].alias("before"), p["after"].alias("after")))
     return F.when(F.size(matches) > 0, F.aggregate(pairs, nothing, place, lambda s: s["found"]))
 
 
 def _scored(kind: Kind, min_score: float) -> str:
     """SQL for the spans that pass the check and reach the score."""
-    score = f"round({kind.score} + IF(lower(s.before) RLIKE '{kind.context}', {CONTEXT_GAIN}, 0), 2)"
+    score = f"round({kind.score} + IF(lower(s.around) RLIKE '{kind.context}', {CONTEXT_GAIN}, 0), 2)"
     valid = kind.valid.replace("value", "s.value")
     return (
         f"coalesce(transform(filter(_at_{kind.name}, s -> {valid} AND {score} >= {min_score}), "

@@ -46,6 +46,16 @@ def test_bank_numbers_end_where_their_country_says(spark, make_docs):
     assert found == {0: [(0, 22)], 1: [(0, 27)], 2: [(0, 27)], 3: [(0, 22), (23, 50)], 4: [], 5: []}
 
 
+def test_account_numbers_in_sentences(spark, make_docs):
+    # All numbers are made up for the test.
+    texts = [
+        "my account is 12345678.", "accounts 12345678 and 87654321", "12345678 is my account", "account 12345678.50",
+        "account " + "x" * 40 + " 12345678 " + "x" * 40 + " account", "12345678, 87654321 and 11223344: accounts", "order 12345678.",
+    ]
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["personal_data"]] for r in find_personal_data(make_docs(texts)).collect()}
+    assert found == {0: [(14, 22)], 1: [(9, 17), (22, 30)], 2: [(0, 8)], 3: [], 4: [], 5: [(0, 8), (10, 18), (23, 31)], 6: []}
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # An invented conversation of three speakers, with an unnamed turn.
     rows = [(1, 0, "system", "Rules"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "Hm"), (2, 0, "system", "alone"), (None, 0, "ann", "x")]
