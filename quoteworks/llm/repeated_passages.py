@@ -3,7 +3,8 @@
 Long paragraphs get MinHash bands; those that share a band are candidates, are
 compared on their whole shingle sets and grouped by connected components.  Of each
 group the first paragraph stays.  Equal paragraphs count as one text, so a passage
-that a third of all documents hold is compared once.
+that a third of all documents hold is compared once.  Passages that run over several
+lines, or stand among other words of a line, are found where they are shared word by word.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteworks.llm.shared_runs import shared_runs
 from quoteworks.llm.signature_forest import signatures
 from quoteworks.llm.similar_texts import linked_groups
 from quoteworks.llm.text_arrays import blocks, code_points, mix, plain_words, shingle_hashes, span_hashes
@@ -72,11 +74,13 @@ def _candidates(distinct: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``(doc_id, start, end, n_words, first_doc_id, kept)`` for each paragraph that is found again.
+    """``(doc_id, start, end, n_words, first_doc_id, kept)`` for each passage that is found again.
 
     A paragraph is a line of at least ``min_words`` words, given as a range of code
     points.  Two are alike when their sets of word shingles have ``percent`` of their
     union in common.  The first one by document and place is kept, the others can go.
+    Besides these, runs of ``min_words`` words that are found again word by word are
+    passages across line breaks too, unless they lie inside a paragraph already given.
     Rows with a null id or text have no paragraphs; rows that share an id are one document.
     """
     shared_work_root(docs.sparkSession)
@@ -92,7 +96,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, shingle_words
 
     grouped = paragraphs.drop("bands").distinct().join(groups.toDF("same", "_group"), "same", "left").withColumn("_group", F.coalesce("_group", "same"))
     firsts = grouped.groupBy("_group").agg(F.min(F.struct("doc_id", "start")).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    return grouped.join(firsts, "_group").select(
+    alike = grouped.join(firsts, "_group").select(
         "doc_id", "start", "end", "n_words", F.col("_first.doc_id").alias("first_doc_id"),
         (F.struct("doc_id", "start") == F.col("_first")).alias("kept"),
-    )
+    ).checkpoint()
+    given = alike.select("doc_id", F.col("start").alias("_start"), F.col("end").alias("_end"))
+    inside = (F.col("start") >= F.col("_start")) & (F.col("end") <= F.col("_end"))
+    runs = shared_runs(texts, min_words).alias("runs")
+    return alike.union(runs.join(given.alias("given"), (F.col("runs.doc_id") == F.col("given.doc_id")) & inside, "left_anti").select(alike.columns))

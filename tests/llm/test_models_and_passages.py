@@ -37,3 +37,21 @@ def test_repeated_and_edited_passages(spark, make_docs):
     assert repeated_passages(make_docs(texts).limit(0)).count() == 0
     bands, values = tuned_bands(0.8)
     assert 1 - (1 - 0.8**values) ** bands >= 0.999
+
+
+def test_passages_across_lines_and_among_other_words(spark, make_docs):
+    chance = random.Random(11)
+
+    def prose(words):
+        return ["w%d" % chance.randrange(9000) for _ in range(words)]
+
+    passage, other = prose(54), prose(60)
+    lines = "\n".join(" ".join(passage[i : i + 18]) for i in (0, 18, 36))
+    texts = [
+        f"{' '.join(prose(30))} {lines} {' '.join(prose(9))}", f"{' '.join(prose(70))} {' '.join(passage)} {' '.join(prose(70))}",
+        " ".join(passage[:49]), " ".join([*prose(5), *other, *prose(5), *other]), " ".join(prose(300)), None, "",
+    ]
+    found = sorted(repeated_passages(make_docs(texts)).collect())
+    assert [(r["doc_id"], r["n_words"], r["first_doc_id"], r["kept"]) for r in found] == [(0, 54, 0, True), (1, 54, 0, False), (3, 60, 3, True), (3, 60, 3, False)]
+    assert texts[0][found[0]["start"] : found[0]["end"]] == lines
+    assert texts[1][found[1]["start"] : found[1]["end"]] == " ".join(passage)
