@@ -1,6 +1,8 @@
 """Passages that several documents repeat, word by word or slightly changed.
 
-Long paragraphs get MinHash bands; those that share a band are candidates, are
+Long paragraphs get MinHash signatures, as many as bands would need.  Neighbours in
+their order are candidates, and so is the centre of all that share first values: edited
+copies of one text are often closer to it than to each other.  Candidates are
 compared on their whole shingle sets and grouped by connected components.  Of each
 group the first paragraph stays.  Equal paragraphs count as one text, so a passage
 that a third of all documents hold is compared once.  Passages that run over several
@@ -18,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteworks.llm.shared_runs import shared_runs
-from quoteworks.llm.signature_forest import signatures
+from quoteworks.llm.signature_forest import DEPTH, candidates, signatures
 from quoteworks.llm.similar_texts import linked_groups
-from quoteworks.llm.text_arrays import blocks, code_points, mix, plain_words, shingle_hashes, span_hashes
+from quoteworks.llm.text_arrays import blocks, code_points, plain_words, shingle_hashes, span_hashes
 from quoteworks.sources.workdir import shared_work_root
 
 MIN_WORDS = 50
@@ -28,7 +30,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 RECALL = 0.999
 MAX_BANDS = 8
-_PARAGRAPHS = "doc_id long, start long, end long, n_words long, same long, bands array<long>"
+_PARAGRAPHS = "doc_id long, start long, end long, n_words long, same long, orders array<binary>"
 
 
 def tuned_bands(similarity: float, recall: float = RECALL, most: int = MAX_BANDS) -> tuple[int, int]:
@@ -40,7 +42,7 @@ def tuned_bands(similarity: float, recall: float = RECALL, most: int = MAX_BANDS
     return needed(values), values
 
 
-def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int, shingle_words: int, bands: int, values: int) -> Iterator[pa.RecordBatch]:
+def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int, shingle_words: int, trees: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, texts = batch.column("doc_id").to_numpy(), batch.column("text").to_pylist()
         for a, b in blocks(texts):
@@ -54,23 +56,13 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int, shingle_words
             if not len(chosen):
                 continue
             hashes, of = shingle_hashes(words, cuts, shingle_words)
-            minima = signatures(hashes, of, len(pieces), bands * values)[chosen].reshape(len(chosen), bands, values)
-            keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(chosen), bands)).copy()
-            for i in range(values):
-                keys = mix(keys + minima[:, :, i])
+            cells = signatures(hashes, of, len(pieces), trees * DEPTH)[chosen].astype(">u4").tobytes()
+            cells = pa.array([cells[i : i + 4 * DEPTH] for i in range(0, len(cells), 4 * DEPTH)], pa.binary())
             same = span_hashes(words, cuts[chosen], cuts[chosen + 1])
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(chosen) + 1) * bands, pa.int32()), pa.array(keys.view(np.int64).ravel()))
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(chosen) + 1) * trees, pa.int32()), cells)
             ends = starts + np.diff(bounds)
             columns = [ids[a + owner[chosen]], starts[chosen], ends[chosen], np.diff(cuts)[chosen], same.view(np.int64)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], ["doc_id", "start", "end", "n_words", "same", "bands"])
-
-
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs of each band's members with its leader, another one in each band."""
-    banded = distinct.select(F.col("same").alias("id"), F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("leader"), F.count("id").alias("n")).where("n > 1")
-    pairs = banded.join(leaders, "band").where("id <> leader")
-    return pairs.groupBy(F.least("id", "leader").alias("src"), F.greatest("id", "leader").alias("dst")).agg(F.count("band").alias("weight"))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], ["doc_id", "start", "end", "n_words", "same", "orders"])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -84,17 +76,17 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, shingle_words
     Rows with a null id or text have no paragraphs; rows that share an id are one document.
     """
     shared_work_root(docs.sparkSession)
-    bands, values = tuned_bands(percent / 100)
+    trees, _ = tuned_bands(percent / 100)
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    paragraphs = texts.mapInArrow(lambda batches: _paragraphs(batches, min_words, shingle_words, bands, values), _PARAGRAPHS).checkpoint()
+    paragraphs = texts.mapInArrow(lambda batches: _paragraphs(batches, min_words, shingle_words, trees), _PARAGRAPHS).checkpoint()
     distinct = paragraphs.dropDuplicates(["same"]).checkpoint()
-    candidates = _candidates(distinct).checkpoint()
-    needed = candidates.select(F.col("src").alias("same")).union(candidates.select("dst")).distinct()
+    pairs = candidates(distinct.select(F.col("same").alias("id"), "orders")).checkpoint()
+    needed = pairs.select(F.col("src").alias("same")).union(pairs.select("dst")).distinct()
     places = distinct.join(needed, "same").select("same", "doc_id", "start", "end")
     passages = places.join(texts, "doc_id").select(F.col("same").alias("id"), F.expr("substring(text, CAST(start AS INT) + 1, CAST(end - start AS INT))").alias("text"))
-    groups = linked_groups(candidates, passages.dropDuplicates(["id"]).checkpoint(), shingle_words, percent)
+    groups = linked_groups(pairs, passages.dropDuplicates(["id"]).checkpoint(), shingle_words, percent)
 
-    grouped = paragraphs.drop("bands").distinct().join(groups.toDF("same", "_group"), "same", "left").withColumn("_group", F.coalesce("_group", "same"))
+    grouped = paragraphs.drop("orders").distinct().join(groups.toDF("same", "_group"), "same", "left").withColumn("_group", F.coalesce("_group", "same"))
     firsts = grouped.groupBy("_group").agg(F.min(F.struct("doc_id", "start")).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
     alike = grouped.join(firsts, "_group").select(
         "doc_id", "start", "end", "n_words", F.col("_first.doc_id").alias("first_doc_id"),

@@ -55,3 +55,13 @@ def test_passages_across_lines_and_among_other_words(spark, make_docs):
     assert [(r["doc_id"], r["n_words"], r["first_doc_id"], r["kept"]) for r in found] == [(0, 54, 0, True), (1, 54, 0, False), (3, 60, 3, True), (3, 60, 3, False)]
     assert texts[0][found[0]["start"] : found[0]["end"]] == lines
     assert texts[1][found[1]["start"] : found[1]["end"]] == " ".join(passage)
+
+
+def test_hundreds_of_edits_of_one_passage(spark, make_docs):
+    chance = random.Random(12)
+    passage = ["w%d" % chance.randrange(9000) for _ in range(80)]
+    # No edit leaves 50 words in a row, so each copy is found by its likeness to the original alone.
+    copies = [[*passage[:at], "edit%d" % i, *passage[at + 1 :]] for i in range(600) for at in [31 + i % 18]]
+    texts = [" ".join(words) for words in [*copies[:300], passage, *copies[300:]]]
+    found = repeated_passages(make_docs(texts)).collect()
+    assert len(found) == 601 and {r["first_doc_id"] for r in found} == {0} and sum(r["kept"] for r in found) == 1
