@@ -133,7 +133,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, tile_words: int = TILE_WORDS, c
         .groupBy("item_words").agg(F.min("item_id").alias("item_id"), F.first("seeds").alias("seeds"))
         .where(F.size("seeds") > 0)
     )
-    item_seeds = items.select("item_id", F.size("item_words").alias("item_size"), F.explode(F.array_distinct("seeds")).alias("seed"))
+    item_seeds = (
+        items.select("item_id", F.size("item_words").alias("item_size"), F.explode("seeds").alias("seed"))
+        .groupBy("item_id", "item_size", "seed").agg(F.count("*").alias("times"))
+    )
     table = docs.sparkSession.sparkContext.broadcast(hash_filter(item_seeds, "seed"))
     stretches = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda batches: _shared_stretches(batches, table.value, tile_words),
@@ -142,10 +145,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, tile_words: int = TILE_WORDS, c
     shared = (
         stretches.select("doc_id", "start", "words", F.explode(F.array_distinct("seeds")).alias("seed"))
         .join(item_seeds, "seed")
-        .groupBy("doc_id", "item_id", "item_size", "start", "words").agg(F.count("seed").alias("n_seeds"))
+        .groupBy("doc_id", "item_id", "item_size", "start", "words").agg(F.sum("times").alias("n_seeds"))
         .groupBy("doc_id", "item_id", "item_size")
         .agg(F.sum("n_seeds").alias("n_seeds"), F.sort_array(F.collect_set(F.struct("start", "words"))).alias("stretches"))
-        # No tiling can cover more words than its seeds have.
+        # No tiling can cover more words than the shared seeds have, each as often as the item holds it.
         .where(F.col("n_seeds") * tile_words >= F.col("item_size") * coverage)
     )
     return (

@@ -56,3 +56,10 @@ def test_finds_reordered_passages_and_leaves_the_rest(spark, make_docs):
     left = without_leaks(docs, benchmark)
     assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [1, 2, 3, 4, 5]
     assert leaks(docs.limit(0), benchmark).count() == 0 == leaks(docs, benchmark.limit(0)).count()
+
+
+def test_finds_an_item_that_repeats_itself(spark, make_docs):
+    chant = "row row row your boat " * 20
+    benchmark = spark.createDataFrame([(1, chant)], "item_id long, text string")
+    found = leaks(make_docs([f"they sang {chant} all day", "row row row your boat gently"]), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["coverage"]) for r in found] == [(0, 1, 1.0)]
