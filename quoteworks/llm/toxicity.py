@@ -60,7 +60,8 @@ def _inputs(scored: DataFrame, earlier: list[str]) -> DataFrame:
 
 
 def _fit(rows: DataFrame, category: str) -> LogisticRegressionModel | None:
-    """A model of the category; none if the rows don't hold both of its values."""
+    """A model of the category from the rows that have its label; none if they don't hold both values."""
+    rows = rows.where(F.col(category).isNotNull())
     if rows.select(category).distinct().count() < 2:
         return None
     model = LogisticRegression(featuresCol="_inputs", labelCol=category, regParam=0.01, maxIter=40, standardization=False)
@@ -81,15 +82,16 @@ def _predict(model: LogisticRegressionModel, inputs: DataFrame, name: str) -> Da
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_labelled: int = MAX_LABELLED, folds: int = FOLDS) -> ToxicityChain:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, <category 0/1>, ...)``.
 
-    Rows with a null label are passed over.  Of more than ``max_labelled`` labels a
+    Each category is learned from all rows that have its own label.  Of more than ``max_labelled`` labels a
     random part of about that size is used.  A category without both values gets no
-    model, and neither do those after it.
+    model, and those after it do without its probability.
     """
-    labelled = labels.select("doc_id", *(F.col(c).cast("double") for c in categories)).dropna()
+    labelled = labels.select("doc_id", *(F.col(c).cast("double") for c in categories)).dropna("all", subset=categories)
     share = max_labelled / max(labelled.count(), 1)
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     # About max_labelled ids and labels, so the broadcast side has a fixed size.
-    chosen = F.broadcast(labelled.where(chance < share * 1_000_000).dropDuplicates(["doc_id"]))
+    known = [F.first(c, ignorenulls=True).alias(c) for c in categories]
+    chosen = F.broadcast(labelled.where(chance < share * 1_000_000).groupBy("doc_id").agg(*known))
     rows = _features(docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("_fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(folds))))
     rows = rows.drop("text").repartition(TRAINING_PARTS).persist()
     models: dict[str, LogisticRegressionModel] = {}
@@ -99,7 +101,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_lab
         needed = range(folds) if place + 1 < len(categories) else ()
         model, *apart = _fit_each([inputs, *(inputs.where(F.col("_fold") != fold) for fold in needed)], category)
         if model is None:
-            break
+            continue
         models[category] = model
         if apart:
             scored, unseen = inputs, []

@@ -65,3 +65,16 @@ def test_hundreds_of_edits_of_one_passage(spark, make_docs):
     texts = [" ".join(words) for words in [*copies[:300], passage, *copies[300:]]]
     found = repeated_passages(make_docs(texts)).collect()
     assert len(found) == 601 and {r["first_doc_id"] for r in found} == {0} and sum(r["kept"] for r in found) == 1
+
+
+def test_toxic_is_learned_without_quality_labels(spark, make_docs):
+    # A mild insult stands for toxic words; all texts are made up.
+    chance = random.Random(5)
+    texts = [" ".join(chance.choices(["word%d" % k for k in range(40)], k=20) + ["idiot"] * (i % 4 == 0)) for i in range(120)]
+    docs = make_docs(texts)
+    one_value = [(i, 1, int(i % 4 == 0)) for i in range(80)]
+    null_if_toxic = [(i, None if i % 4 == 0 else i % 2, int(i % 4 == 0)) for i in range(80)]
+    for labels in (one_value, null_if_toxic):
+        known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+        found = {r["doc_id"]: r["toxic"] for r in toxic_documents(docs, known).collect()}
+        assert sum(found[i] == (i % 4 == 0) for i in range(80, 120)) >= 38
