@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteworks.llm import byte_pairs, languages, perspectives, repeated_lines, signature_forest, string_tiling, toxicity
+from quoteworks.llm import (
+    byte_pairs, exact_copies, importance_resampling, languages, perspectives, repeated_lines, signature_forest,
+    string_tiling, toxicity,
+)
 from quoteworks.llm import repeated_passages as passages
 from quoteworks.llm.personal_data import personal_data_report
 from quoteworks.sources.tables import read_table
@@ -62,3 +65,13 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Long passages that documents repeat, and which one of each stays."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Score of every document by its likeness to the benchmark, with the rank of those drawn."""
+    return importance_resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of equal texts of every document, and which one of each group stays."""
+    return exact_copies.copy_report(read_table(spark, root, "documents"))
