@@ -15,7 +15,6 @@ with one exact count job over the stored scores for each step.
 from __future__ import annotations
 
 import math
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteworks.llm.text_arrays import parts
+from quoteworks.llm.text_arrays import lower_ascii, runs
 from quoteworks.operators.ordering import with_positions
 from quoteworks.sources.workdir import new_work_dir
 
@@ -35,42 +34,67 @@ PERCENT = 10
 SEED = 2024
 # Thresholds counted by one job; each job narrows the range by one more than this.
 PROBES = 15
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
-_CACHED_FEATURES = 200_000
-
-
-class _Buckets(dict):
-    """Bucket of each feature; those looked up are remembered, up to a bound."""
-
-    def __init__(self, buckets: int):
-        super().__init__()
-        self.buckets = buckets
-
-    def __missing__(self, feature: str) -> int:
-        if len(self) >= _CACHED_FEATURES:
-            self.clear()
-        self[feature] = bucket = zlib.crc32(feature.encode("utf-8", "surrogatepass")) % self.buckets
-        return bucket
-
-
-def feature_buckets(text: str | None, longest: int, buckets: _Buckets) -> tuple[np.ndarray, int]:
-    """The bucket of every run of 1 to ``longest`` words of a text, and its number of words."""
-    words = _WORD.findall((text or "").translate(_LOWER))
-    found = [buckets[word] for word in words]
-    for size in range(2, longest + 1):
-        found += [buckets[" ".join(words[i : i + size])] for i in range(len(words) - size + 1)]
-    return np.array(found, np.int64), len(words)
+BLOCK_BYTES = 2_000_000
+# Longer words are few; their checksums are taken one by one.
+_LONG_WORD = 40
+_ALL_BITS = np.uint32(0xFFFFFFFF)
+_CRC_STEP = np.array([zlib.crc32(bytes([255 - i])) ^ 0xFF000000 for i in range(256)], np.uint32)
+
+
+def _utf8_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of the texts, A-Z in lower case, and the bounds of each, in blocks of bounded size."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data, start = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + BLOCK_BYTES, side="right")) - 1)
+        yield lower_ascii(data[bounds[start] : bounds[end]]), bounds[start : end + 1] - bounds[start]
+        start = end
+
+
+def _checksums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """CRC-32 of each span of bytes, going on from the checksum of what stands before it."""
+    states, lengths = before ^ _ALL_BITS, ends - starts
+    by_length = np.argsort(-np.minimum(lengths, _LONG_WORD), kind="stable")
+    left = np.cumsum(np.bincount(np.minimum(lengths, _LONG_WORD), minlength=_LONG_WORD + 1)[::-1])[::-1]
+    for i in range(_LONG_WORD):
+        spans = by_length[: left[i + 1]]
+        states[spans] = _CRC_STEP[(states[spans] ^ data[starts[spans] + i]) & np.uint32(255)] ^ (states[spans] >> np.uint32(8))
+    sums = states ^ _ALL_BITS
+    for span in np.flatnonzero(lengths > _LONG_WORD):
+        sums[span] = zlib.crc32(data[starts[span] + _LONG_WORD : ends[span]].tobytes(), int(sums[span]))
+    return sums
+
+
+def feature_buckets(data: np.ndarray, bounds: np.ndarray, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bucket and text of every run of 1 to ``longest`` words, and each text's number of words.
+
+    A word is a run of letters and digits; every character beyond ASCII counts as a letter.
+    """
+    in_word = (data >= 0x80) | ((data >= 0x30) & (data <= 0x39)) | ((data >= 0x61) & (data <= 0x7A))
+    starts, ends = runs(in_word, bounds)
+    owner = np.searchsorted(bounds, starts, side="right") - 1
+    at, sums = np.arange(len(starts)), _checksums(data, starts, ends, np.zeros(len(starts), np.uint32))
+    found, space = [(sums % np.uint32(buckets), owner)], np.array([0x20], np.uint8)
+    for size in range(1, longest):
+        following = np.minimum(at + size, len(starts) - 1)
+        goes_on = (at + size < len(starts)) & (owner[following] == owner[at])
+        at, following = at[goes_on], following[goes_on]
+        sums = _checksums(space, np.zeros_like(at), np.ones_like(at), sums[goes_on])
+        sums = _checksums(data, starts[following], ends[following], sums)
+        found.append((sums % np.uint32(buckets), owner[at]))
+    hashed, of_text = (np.concatenate(column).astype(np.int64) for column in zip(*found))
+    return hashed, of_text, np.bincount(owner, minlength=len(bounds) - 1)
 
 
 def bucket_counts(texts: DataFrame, longest: int, buckets: int) -> np.ndarray:
     """Features of all ``texts`` in each bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = _Buckets(buckets), np.zeros(buckets, np.int64)
-        for batch in parts(batches):
-            for text in batch.column("text").to_pylist():
-                total += np.bincount(feature_buckets(text, longest, known)[0], minlength=buckets)
+        total = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for data, bounds in _utf8_blocks(batch.column("text")):
+                total += np.bincount(feature_buckets(data, bounds, longest, buckets)[0], minlength=buckets)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
@@ -96,14 +120,16 @@ def weigh(docs: DataFrame, gains: np.ndarray, longest: int) -> DataFrame:
     """``(doc_id, n_features, n_words, weight)`` of each document."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Buckets(len(gains))
-        for batch in parts(batches):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                found, words = feature_buckets(text, longest, known)
-                rows.append((len(found), words, int(gains[found].sum())))
-            columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_features", "n_words", "weight"])
+        for batch in batches:
+            start = 0
+            for data, bounds in _utf8_blocks(batch.column("text")):
+                hashed, owner, words = feature_buckets(data, bounds, longest, len(gains))
+                weights = np.zeros(len(words), np.int64)
+                np.add.at(weights, owner, gains[hashed])
+                columns = [np.bincount(owner, minlength=len(words)), words, weights]
+                ids = batch.column("doc_id").slice(start, len(words))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", "n_features", "n_words", "weight"])
+                start += len(words)
 
     fields = [T.StructField(name, T.LongType()) for name in ("n_features", "n_words", "weight")]
     return docs.select("doc_id", "text").mapInArrow(score, T.StructType([docs.select("doc_id").schema[0], *fields]))

@@ -15,7 +15,6 @@ seed is the run's smallest period.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -25,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteworks.llm.text_arrays import blocks, mix, parts
+from quoteworks.llm.text_arrays import blank, blocks, code_points, parts, span_hashes
+from quoteworks.llm.text_arrays import runs as word_spans
 
 MIN_WORDS = 6
 MIN_PERIODS = 4
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RUN = T.StructType([T.StructField(name, T.LongType(), False) for name in ("start", "length", "period")])
 _ARROW_RUNS = pa.list_(pa.struct([pa.field(name, pa.int64(), False) for name in RUN.names]))
 
@@ -44,16 +43,6 @@ def lag_classes(longest: int, min_words: int, min_periods: int) -> Iterator[tupl
         lag = overlap + 1
 
 
-def _longer_grams(grams: np.ndarray, size: int, longer: int) -> np.ndarray:
-    """Hashes of all runs of ``longer`` words, each from the runs of ``size`` words that cover it."""
-    hashes = np.full(len(grams), np.uint64(longer))
-    for offset in [*range(0, longer - size, size), longer - size]:
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes[: len(grams) - offset] += grams[offset:]
-        hashes = mix(hashes)
-    return hashes
-
-
 def _matching(words: np.ndarray, other: np.ndarray) -> int:
     """Number of leading words that are equal, looked for in steps of growing size."""
     found, step = 0, 64
@@ -69,21 +58,23 @@ def _matching(words: np.ndarray, other: np.ndarray) -> int:
 def find_runs(words: np.ndarray, bounds: np.ndarray, min_words: int, min_periods: int) -> np.ndarray:
     """Rows ``(start, length, period)`` of all runs, by start and period.
 
-    ``words`` holds the numbers of the words of several texts one after the other,
-    and ``bounds`` where each text begins; no run goes beyond its text.
+    ``words`` holds a number for each word of several texts, one after the other, and
+    ``bounds`` where each text begins; no run goes beyond its text.
     """
     counts = np.diff(bounds)
     end_of = np.repeat(bounds[1:], counts)
-    grams, size, repeated, runs = mix(words.astype(np.uint64) + np.uint64(1)), 1, np.arange(len(words)), []
-    for least_lag, longer in lag_classes(int(counts.max(initial=0)), min_words, min_periods):
-        grams, size = _longer_grams(grams, size, longer), longer
-        # A long seed recurs only where the shorter ones before it did.
-        places = repeated[repeated + size <= end_of[repeated]] if len(repeated) else repeated
-        places = places[np.argsort(grams[places], kind="stable")]
-        here, following = places[:-1], places[1:]
-        equal = (grams[here] == grams[following]) & (end_of[here] == end_of[following])
+    places, runs = np.arange(len(words)), []
+    for least_lag, size in lag_classes(int(counts.max(initial=0)), min_words, min_periods):
+        places = places[places + size <= end_of[places]]
+        grams = span_hashes(words, places, places + size)
+        order = np.argsort(grams, kind="stable")
+        here, following = places[order[:-1]], places[order[1:]]
+        equal = (grams[order[:-1]] == grams[order[1:]]) & (end_of[here] == end_of[following])
         here, following = here[equal], following[equal]
-        repeated = np.union1d(here, following)
+        # The longer seeds of the next class recur only where these do.
+        recurs = np.zeros(len(words), bool)
+        recurs[here] = recurs[following] = True
+        places = np.flatnonzero(recurs)
         near = (following - here >= least_lag) & (following - here <= size)
         seeds = np.argsort(here[near])
         covered: dict[int, int] = {}
@@ -101,22 +92,21 @@ def find_runs(words: np.ndarray, bounds: np.ndarray, min_words: int, min_periods
 
 
 def _collapse(texts: list[str | None], min_words: int, min_periods: int) -> tuple[list[list[dict]], list[str]]:
-    words = [WORD.findall(text or "") for text in texts]
-    bounds = np.append(0, np.cumsum([len(w) for w in words]))
-    numbers: dict[str, int] = {}
-    numbered = np.fromiter((numbers.setdefault(w, len(numbers)) for of_text in words for w in of_text), np.int64, bounds[-1])
-    runs = find_runs(numbered, bounds, min_words, min_periods)
-    edges = np.zeros(len(numbered) + 1, np.int64)
+    chars, text_bounds = code_points(texts)
+    starts, ends = word_spans(~blank(chars), text_bounds)
+    bounds = np.searchsorted(starts, text_bounds)
+    runs = find_runs(span_hashes(chars, starts, ends), bounds, min_words, min_periods)
+    edges = np.zeros(len(starts) + 1, np.int64)
     np.add.at(edges, runs[:, 0] + runs[:, 2], 1)
     np.add.at(edges, runs[:, 0] + runs[:, 1], -1)
     stays = np.cumsum(edges[:-1]) == 0
     of_text = np.searchsorted(runs[:, 0], bounds)
     found, collapsed = [], []
-    for i, text_words in enumerate(words):
-        mine = runs[of_text[i] : of_text[i + 1]]
+    for i, text in enumerate(texts):
+        mine, words = runs[of_text[i] : of_text[i + 1]], (text or "").encode("utf-8", "surrogatepass").split()
         found.append([dict(zip(RUN.names, (start - int(bounds[i]), length, period))) for start, length, period in mine.tolist()])
-        kept = compress(text_words, stays[bounds[i] : bounds[i + 1]].tolist()) if len(mine) else text_words
-        collapsed.append(" ".join(kept))
+        kept = compress(words, stays[bounds[i] : bounds[i + 1]].tolist()) if len(mine) else words
+        collapsed.append(b" ".join(kept).decode("utf-8", "surrogatepass"))
     return found, collapsed
 
 
