@@ -7,6 +7,7 @@ folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,3 +34,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     a new run therefore never reuses an earlier run's paths.
     """
     return f"{shared_work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def kept_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The folder under the shared root that every run of a job over the tables in ``root`` uses.
+
+    Tables and checkpoints in it outlive a run: the next one adds to them or replaces its own part.
+    """
+    return f"{shared_work_root(spark)}/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"

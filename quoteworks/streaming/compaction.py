@@ -1,8 +1,7 @@
 """Rewrite archives into fewer, larger, date-partitioned files, swapped in atomically.
 
-Each run writes a complete new version beside the old ones and then
-replaces a small pointer file by an atomic rename, so a reader sees either
-the previous or the new version, never a half-written one.
+Each run writes a complete new version beside the old ones and then makes it the
+current one, so a reader sees either the previous or the new version.
 """
 
 from __future__ import annotations
@@ -11,17 +10,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "CURRENT"
+from quoteworks.sources.versions import read_current, set_current
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+_COLUMNS = ("topic", "day", "partition", "offset", "instrument", "price", "time_now")
+_SCHEMA = "topic string, day date, partition int, offset long, instrument string, price double, time_now string"
 
 
 def compact_archives(spark: SparkSession, rows: DataFrame, target: str) -> str:
-    """Write ``rows`` partitioned by topic and day as a new version and point to it."""
+    """Write ``rows`` partitioned by topic and day as the current version of ``target``."""
     version = f"{target}/versions/{uuid.uuid4().hex}"
     (
         rows.hint("rebalance", "topic", "day")
@@ -29,30 +25,10 @@ def compact_archives(spark: SparkSession, rows: DataFrame, target: str) -> str:
         .partitionBy("topic", "day")
         .parquet(version)
     )
-    jvm, fs = _fs(spark, target)
-    staged = jvm.org.apache.hadoop.fs.Path(f"{target}/{POINTER}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(staged, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(spark.sparkContext._jsc.hadoopConfiguration())
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    renames = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    renames[0] = overwrite
-    context.rename(staged, jvm.org.apache.hadoop.fs.Path(f"{target}/{POINTER}"), renames)
+    set_current(spark, target, version)
     return version
 
 
-def current_version(spark: SparkSession, target: str) -> str:
-    jvm, fs = _fs(spark, target)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{target}/{POINTER}"))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        return reader.readLine()
-    finally:
-        reader.close()
-
-
 def read_compacted(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(current_version(spark, target)).select(
-        "topic", "day", "partition", "offset", "instrument", "price", "time_now"
-    )
+    """The rows of the current version."""
+    return spark.read.schema(_SCHEMA).parquet(read_current(spark, target)).select(*_COLUMNS)
