@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteworks.operators.ordering import with_positions
 from quoteworks.operators.records import CRYPTO_TOPIC, FINANCIAL_TOPIC
+from quoteworks.sources.topics import TOPIC_RECORD_SCHEMA
 
 _JSON = {"ignoreNullFields": "false"}
 # Coin quotes carry no volume; the producer writes this text in its place.
@@ -58,26 +60,28 @@ def key_partition(key: Column, value: Column, partitions: int) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(key, value)), F.lit(partitions)).cast("int")
 
 
-def publish_records(stock_quotes: DataFrame, coin_quotes: DataFrame, partitions: int = 3) -> DataFrame:
-    """Records ``(topic, key, value, partition)`` for every stock and coin quote."""
+def publish_records(stock_quotes: DataFrame, coin_quotes: DataFrame, partitions: int = 3, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Records ``(topic, key, value, partition)`` for every stock and coin quote, with the columns ``extra`` of both."""
     stocks = stock_quotes.select(
         F.lit(FINANCIAL_TOPIC).alias("topic"),
         record_key(F.col("symbol")).alias("key"),
         F.encode(stock_value(stock_quotes), "UTF-8").alias("value"),
+        *extra,
     )
     coins = coin_quotes.select(
         F.lit(CRYPTO_TOPIC).alias("topic"),
         record_key(F.col("coin")).alias("key"),
         F.encode(coin_value(coin_quotes), "UTF-8").alias("value"),
+        *extra,
     )
     recs = stocks.unionByName(coins)
     return recs.withColumn("partition", key_partition(F.col("key"), F.col("value"), partitions))
 
 
-def with_offsets(recs: DataFrame) -> DataFrame:
-    """Offsets 0, 1, 2 ... per (topic, partition), in a stable write order."""
+def with_offsets(recs: DataFrame, order: tuple[str, ...] = ()) -> DataFrame:
+    """Offsets 0, 1, 2 ... per (topic, partition), by ``order`` and then in a stable write order."""
     ordered = recs.withColumn("_seq", F.xxhash64("key", "value"))
-    numbered = with_positions(ordered, ["topic", "partition", "_seq", "value"], "_pos")
+    numbered = with_positions(ordered, ["topic", "partition", *order, "_seq", "value"], "_pos")
     starts = numbered.groupBy("topic", "partition").agg(F.min("_pos").alias("_start"))
     # One row per topic partition, a handful of rows.
     out = numbered.join(F.broadcast(starts), ["topic", "partition"])
@@ -106,6 +110,28 @@ def write_deliveries(spark: SparkSession, log_path: str, path: str) -> None:
     stored.write.mode("errorifexists").parquet(path)
 
 
+def publish_new(recs: DataFrame, path: str) -> None:
+    """Append those records to the topic log at ``path`` that it doesn't hold yet, in the broker's columns.
+
+    ``quote_id`` tells a quote from all others, also from equal ones, and ``quoted_at`` is
+    its time as text.  Only the part of the log with the times of ``recs`` is compared.
+    Offsets go on behind the last one of each partition.
+    """
+    spark = recs.sparkSession
+    log_schema = T.StructType([*TOPIC_RECORD_SCHEMA, *(T.StructField(name, T.StringType()) for name in ("quote_id", "quoted_at"))])
+    spark.createDataFrame([], log_schema).write.mode("ignore").parquet(path)
+    log = spark.read.schema(log_schema).parquet(path)
+    first, last = recs.agg(F.min("quoted_at"), F.max("quoted_at")).first()
+    held = log.where(F.col("quoted_at").between(first, last)).select("quote_id")
+    new = with_offsets(recs.join(held, "quote_id", "left_anti"), ("quoted_at",))
+    # One row per topic partition.
+    ends = F.broadcast(log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end")))
+    placed = new.join(ends, ["topic", "partition"], "left").withColumns({
+        "offset": F.col("offset") + F.coalesce("_end", F.lit(0)), "timestamp": F.current_timestamp(), "timestampType": F.lit(0),
+    })
+    placed.select(*log_schema.names).write.mode("append").parquet(path)
+
+
 def kafka_sink_options(bootstrap_servers: str) -> dict[str, str]:
     """Options for ``write.format("kafka")``: a write counts once all replicas acknowledge."""
     return {"kafka.bootstrap.servers": bootstrap_servers, "kafka.acks": "all"}

@@ -17,8 +17,8 @@ from quoteworks.operators.serving import serving_rows, wrap_envelopes
 from quoteworks.plans.topics import TOPICS, decoded
 from quoteworks.sources.shipping import ship_package
 from quoteworks.sources.tables import read_table
-from quoteworks.sources.topics import land_time_slices, land_topic_files, topic_file_stream
-from quoteworks.sources.workdir import new_work_dir
+from quoteworks.sources.topics import land_new_records, land_time_slices, land_topic_files, topic_file_stream
+from quoteworks.sources.workdir import kept_dir, new_work_dir
 from quoteworks.streaming import stateful
 from quoteworks.streaming.archive import ArchivePaths, run_until_done, start_archive
 from quoteworks.streaming.push import HttpTransport, NoEndpoint, post_envelopes
@@ -144,18 +144,21 @@ def transport_factory(spark: SparkSession):
 
 
 def serving_push(spark: SparkSession, root: str) -> DataFrame:
-    """Post every decoded quote as a serving envelope; one delivery status per record."""
-    work = new_work_dir(spark, "serving_push")
-    landing = land_topic_files(_records(spark, root).where(F.col("topic").isin(*TOPICS)), f"{work}/landing")
+    """Post every decoded quote as a serving envelope; one delivery status per record.
+
+    Checkpoint and statuses outlive the run, so the next one posts new records only.
+    """
+    work = kept_dir(spark, "serving_push", root)
+    landing = land_new_records(_records(spark, root).where(F.col("topic").isin(*TOPICS)), f"{work}/landing")
     stream = topic_file_stream(spark, landing)
     return stateful.run_push(spark, stream, work, transport_factory(spark))
 
 
 def http_push_sink(spark: SparkSession, root: str) -> DataFrame:
     """Envelopes of the decoded quotes posted once, in one batch, with a stored status per record."""
-    rows = wrap_envelopes(serving_rows(decoded(spark, root)))
+    rows = wrap_envelopes(serving_rows(decoded(spark, root))).select("topic", "partition", "offset", "body")
     statuses = f"{new_work_dir(spark, 'http_push')}/statuses"
-    post_envelopes(rows, transport_factory(spark)).write.parquet(statuses)
+    post_envelopes(rows, transport_factory(spark)).drop("body").write.parquet(statuses)
     return spark.read.parquet(statuses)
 
 
@@ -173,6 +176,6 @@ def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
     q = decoded(spark, root).select(
         "topic", F.to_date("ts").alias("day"), "partition", "offset", "instrument", "price", "time_now"
     )
-    target = new_work_dir(spark, "compacted")
+    target = kept_dir(spark, "compacted", root)
     compact_archives(spark, q, target)
     return read_compacted(spark, target)

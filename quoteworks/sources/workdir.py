@@ -37,8 +37,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def kept_dir(spark: SparkSession, name: str, root: str) -> str:
-    """The folder under the shared root that every run of a job over the tables in ``root`` uses.
+    """The folder under the shared root that every run of a job over the same landed tables uses.
 
-    Tables and checkpoints in it outlive a run: the next one adds to them or replaces its own part.
+    Tables and checkpoints in it outlive a run: the next one finds its part done and repeats
+    nothing.  ``root`` is known by its path and by the names, sizes and times of what lies in it, so
+    tables that were landed anew start afresh.  To go on with tables that grow, give the functions
+    that take a target a folder of your own.
     """
-    return f"{shared_work_root(spark)}/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    tables = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    known = sorted((t.getPath().toString(), t.getLen(), t.getModificationTime()) for t in tables)
+    return f"{shared_work_root(spark)}/{name}-{hashlib.sha256(repr(known).encode()).hexdigest()[:12]}"

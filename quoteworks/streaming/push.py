@@ -1,6 +1,6 @@
 """Deliver serving envelopes over HTTP and keep one delivery status per record.
 
-Posting happens on executors through ``mapInPandas``: one transport per
+Posting happens on executors through ``mapInArrow``: one transport per
 partition, one POST per envelope with a timeout, and a failure recorded as
 a status row instead of stopping the batch.  The transport is injected, so
 the same job posts to any endpoint.
@@ -12,19 +12,12 @@ re-evaluates them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("status", T.IntegerType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
 
 class HttpTransport:
     """POSTs JSON bodies to one URL with a timeout, using only the standard library."""
@@ -60,30 +53,21 @@ class NoEndpoint:
 
 
 def post_envelopes(rows: DataFrame, make_transport) -> DataFrame:
-    """POST each row's ``body``; returns ``(topic, partition, offset, status, error)``.
+    """POST each row's ``body``; returns the rows with the ``status`` and ``error`` that came back.
 
-    ``make_transport`` is called once per partition on the executor and must
-    return an object with ``post(body, idempotency_key)``.
+    Rows are told apart by ``topic``, ``partition`` and ``offset``.  ``make_transport`` is
+    called once per partition on the executor and must return an object with
+    ``post(body, idempotency_key)``.
     """
 
-    def deliver(batches):
-        import pandas as pd
-
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transport = make_transport()
-        for pdf in batches:
-            statuses, errors = [], []
-            for topic, partition, offset, body in zip(pdf["topic"], pdf["partition"], pdf["offset"], pdf["body"]):
-                status, error = transport.post(body, f"{topic}/{partition}/{offset}")
-                statuses.append(status)
-                errors.append(error)
-            yield pd.DataFrame(
-                {
-                    "topic": pdf["topic"],
-                    "partition": pdf["partition"],
-                    "offset": pdf["offset"],
-                    "status": pd.array(statuses, dtype="Int32"),
-                    "error": errors,
-                }
-            )
-
-    return rows.select("topic", "partition", "offset", "body").mapInPandas(deliver, STATUS_SCHEMA)
+        for batch in batches:
+            sent = zip(*(batch.column(name).to_pylist() for name in ("topic", "partition", "offset", "body")))
+            answers = [transport.post(body, f"{topic}/{partition}/{offset}") for topic, partition, offset, body in sent]
+            statuses, errors = ([answer[i] for answer in answers] for i in (0, 1))
+            columns = [*batch.columns, pa.array(statuses, pa.int32()), pa.array(errors, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "status", "error"])
+
+    answered = T.StructType([*rows.schema, T.StructField("status", T.IntegerType()), T.StructField("error", T.StringType())])
+    return rows.mapInArrow(deliver, answered)
