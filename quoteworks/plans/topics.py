@@ -9,6 +9,7 @@ from quoteworks.functions.numeric import pct_change
 from quoteworks.functions.text import hour_start_utc, ntz_epoch_seconds, utc_date
 from quoteworks.operators import quotes as qops
 from quoteworks.operators import records
+from quoteworks.operators.fields import field_profile
 from quoteworks.operators.serving import serving_rows, wrap_envelopes
 from quoteworks.sources.tables import read_table
 from quoteworks.sources.workdir import new_work_dir
@@ -124,6 +125,16 @@ def daily_ohlc(spark: SparkSession, root: str) -> DataFrame:
     return qops.daily_bars(deduplicated(spark, root))
 
 
+def hourly_price_grid(spark: SparkSession, root: str, carry: int = 24) -> DataFrame:
+    """All instruments on one hourly grid, each last price carried over up to ``carry`` quiet hours."""
+    return qops.hourly_grid(deduplicated(spark, root), carry)
+
+
+def topic_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the messages and their JSON types per topic and day."""
+    return field_profile(_records(spark, root).where(F.col("topic").isin(*TOPICS)))
+
+
 def hourly_vwap(spark: SparkSession, root: str) -> DataFrame:
     """Volume-weighted average stock price per symbol and hour."""
     d = deduplicated(spark, root).where(
