@@ -80,7 +80,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, shingle_words
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     paragraphs = texts.mapInArrow(lambda batches: _paragraphs(batches, min_words, shingle_words, trees), _PARAGRAPHS).checkpoint()
     distinct = paragraphs.dropDuplicates(["same"]).checkpoint()
-    pairs = candidates(distinct.select(F.col("same").alias("id"), "orders")).checkpoint()
+    pairs = candidates(distinct.select(F.col("same").alias("id"), F.lit(1).cast("long").alias("size"), "orders"), percent).checkpoint()
     needed = pairs.select(F.col("src").alias("same")).union(pairs.select("dst")).distinct()
     places = distinct.join(needed, "same").select("same", "doc_id", "start", "end")
     passages = places.join(texts, "doc_id").select(F.col("same").alias("id"), F.expr("substring(text, CAST(start AS INT) + 1, CAST(end - start AS INT))").alias("text"))

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteworks.llm.similar_texts import linked_groups
@@ -61,17 +61,17 @@ def _sketches(batches: Iterator[pa.RecordBatch], shingle_words: int, trees: int,
             )
 
 
-_FOUND = "src long, dst long, weight long, tree int, signature binary, region long"
+_FOUND = "src long, dst long, weight long, tree int, signature binary, region long, size long"
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """What sorted signatures show: pairs side by side, and the members of each region.
 
     A region holds the texts with the same first values in a tree.  A member's weight is
     the number of texts around it with its whole signature.  The first and last
     row of the partition come out with their signatures, to be paired later.
     """
-    schema = pa.schema([("src", pa.int64()), ("dst", pa.int64()), ("weight", pa.int64()), ("tree", pa.int32()), ("signature", pa.binary()), ("region", pa.int64())])
+    schema = pa.schema([("src", pa.int64()), ("dst", pa.int64()), ("weight", pa.int64()), ("tree", pa.int32()), ("signature", pa.binary()), ("region", pa.int64()), ("size", pa.int64())])
 
     def rows(**columns) -> pa.RecordBatch:
         count = len(next(iter(columns.values())))
@@ -81,15 +81,16 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        trees, ids = batch.column("tree").to_numpy(), batch.column("id").to_numpy()
+        trees, ids, sizes = (batch.column(name).to_numpy() for name in ("tree", "id", "size"))
         cells = batch.column("signature").to_pylist()
         if last is None:
-            yield rows(src=ids[:1], tree=trees[:1], signature=cells[:1])
+            yield rows(src=ids[:1], tree=trees[:1], signature=cells[:1], size=sizes[:1])
         else:
-            trees, ids, cells = np.append(last[0], trees), np.append(last[1], ids), [last[2], *cells]
+            trees, ids, sizes = (np.append(before, column) for before, column in zip(last, (trees, ids, sizes)))
+            cells = [last[3], *cells]
         values = np.frombuffer(b"".join(cells), ">u4").reshape(len(ids), -1)
         common = np.cumprod(values[1:] == values[:-1], axis=1).sum(axis=1) * (trees[1:] == trees[:-1])
-        near = np.flatnonzero(common)
+        near = np.flatnonzero((common > 0) & (100 * np.minimum(sizes[1:], sizes[:-1]) >= percent * np.maximum(sizes[1:], sizes[:-1])))
         yield rows(src=np.minimum(ids[near], ids[near + 1]), dst=np.maximum(ids[near], ids[near + 1]), weight=common[near])
         leaf = np.cumsum(np.append(0, common < values.shape[1]))
         shared = np.maximum(np.append(common, 0), np.append(0, common))
@@ -98,25 +99,32 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             region = mix(region + values[:, depth - 1].astype(np.uint64))
             member = shared >= depth
             if depth in REGION_DEPTHS:
-                yield rows(src=ids[member], weight=np.bincount(leaf)[leaf][member], region=region[member].view(np.int64))
-        last = trees[-1], ids[-1], cells[-1]
+                yield rows(src=ids[member], weight=np.bincount(leaf)[leaf][member], region=region[member].view(np.int64), size=sizes[member])
+        last = trees[-1], ids[-1], sizes[-1], cells[-1]
     if last is not None:
-        yield rows(src=[last[1]], tree=[last[0]], signature=[last[2]])
+        yield rows(src=[last[1]], tree=[last[0]], signature=[last[3]], size=[last[2]])
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs ``(src, dst, weight)`` of ``(id, orders)`` that may be alike; weight says how promising.
+def candidates(sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(src, dst, weight)`` of ``(id, size, orders)`` that may be alike; weight says how promising.
+
+    Sets whose ``size`` is less than ``percent`` of the other one can't have that much of
+    their union in common, and are no pair.
 
     Besides neighbours, every text meets the centre of each of its regions: the one
     whose signatures most others have too.  Edited versions of one text are often
     closer to it than to each other, and among thousands of them it is no neighbour.
     """
     order = ["tree", "signature", "id"]
+
+    def fits(one: Column, other: Column) -> Column:
+        return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
     found = (
-        sketches.select("id", F.posexplode("orders").alias("tree", "signature"))
+        sketches.select("id", "size", F.posexplode("orders").alias("tree", "signature"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_neighbours, _FOUND)
+        .mapInArrow(lambda batches: _neighbours(batches, percent), _FOUND)
         .checkpoint()
     )
     # Two rows a partition: the last one of each meets the first one of the next.
@@ -124,13 +132,14 @@ def candidates(sketches: DataFrame) -> DataFrame:
     ends = found.where("signature IS NOT NULL").select(
         "src", F.lag("src").over(before).alias("dst"),
         ((F.lag("tree").over(before) == F.col("tree"))
-         & (F.substring(F.lag("signature").over(before), 1, 4) == F.substring("signature", 1, 4))).alias("near"),
+         & (F.substring(F.lag("signature").over(before), 1, 4) == F.substring("signature", 1, 4))
+         & fits(F.lag("size").over(before), F.col("size"))).alias("near"),
     ).where("near").select("src", "dst", F.lit(1).alias("weight"))
 
-    members = found.where("region IS NOT NULL").select("region", F.col("src").alias("id"), "weight")
+    members = found.where("region IS NOT NULL").select("region", F.col("src").alias("id"), "weight", "size")
     common = members.groupBy("id").agg(F.sum("weight").alias("common"))
-    centres = members.join(common, "id").groupBy("region").agg(F.max_by("id", F.struct("common", "id")).alias("centre"))
-    to_centre = members.join(centres, "region").select("id", "centre", F.lit(4).alias("weight"))
+    centres = members.join(common, "id").groupBy("region").agg(F.max_by(F.struct("id", "size"), F.struct("common", "id")).alias("_centre"))
+    to_centre = members.join(centres, "region").where(fits(F.col("size"), F.col("_centre.size"))).select("id", F.col("_centre.id").alias("centre"), F.lit(4).alias("weight"))
 
     pairs = found.where("dst IS NOT NULL").select("src", "dst", "weight").union(ends).union(to_centre)
     return (
@@ -159,8 +168,8 @@ def near_duplicates(
     same_set = ["n_shingles", "digest_a", "digest_b"]
     classes = sketches.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("class_id"))
     classed = sketches.join(classes, same_set, "left")
-    ones = classed.where("doc_id = class_id").select(F.col("doc_id").alias("id"), "orders")
-    groups = linked_groups(candidates(ones), texts.withColumnRenamed("doc_id", "id"), shingle_words, percent)
+    ones = classed.where("doc_id = class_id").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "orders")
+    groups = linked_groups(candidates(ones, percent), texts.withColumnRenamed("doc_id", "id"), shingle_words, percent)
     members = classed.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
     component = F.coalesce("component", "class_id")
     return members.join(groups.toDF("class_id", "component"), "class_id", "left").select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteworks.llm.hash_filter import hash_filter, may_hold
-from quoteworks.llm.text_arrays import blocks, shared_shingles
+from quoteworks.llm.text_arrays import length_blocks, parts, shared_shingles
 from quoteworks.operators.graph import connected_components
 
 
@@ -31,9 +31,9 @@ def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int
     """Those pairs ``(src, dst)`` of ``texts(id, text)`` whose whole shingle sets are alike enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, 200):
             left, right = batch.column("text").to_pylist(), batch.column("other").to_pylist()
-            for a, b in blocks([x + y for x, y in zip(left, right)]):
+            for a, b in length_blocks([len(x) + len(y) for x, y in zip(left, right)]):
                 both, either = shared_shingles(left[a:b], right[a:b], shingle_words)
                 alike = pa.array((100 * both >= percent * either) & (either > 0))
                 yield batch.select(["src", "dst"]).slice(a, b - a).filter(alike)

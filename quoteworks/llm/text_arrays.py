@@ -31,15 +31,19 @@ def parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.Re
 
 def blocks(texts: list[str | None], block_chars: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
     """Bounds of consecutive runs of texts that hold about ``block_chars`` each."""
+    return length_blocks([len(text or "") for text in texts], block_chars)
+
+
+def length_blocks(lengths: list[int], block_chars: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
+    """Bounds of consecutive runs of lengths that come to about ``block_chars`` each."""
     start = size = 0
-    for i, text in enumerate(texts):
-        n = len(text or "")
+    for i, n in enumerate(lengths):
         if size and size + n > block_chars:
             yield start, i
             start, size = i, 0
         size += n
-    if start < len(texts):
-        yield start, len(texts)
+    if start < len(lengths):
+        yield start, len(lengths)
 
 
 def code_points(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
