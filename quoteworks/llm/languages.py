@@ -184,6 +184,33 @@ def _spans(starts: np.ndarray, ends: np.ndarray, labels: np.ndarray, model: Lang
     return model.languages[main], float(letters[main] / letters.sum()), spans
 
 
+def _label(texts: list[str | None], model: LanguageModel, penalty: float) -> list[tuple[str, float, list[dict]]]:
+    """Main language, its share of the letters and the spans of each text."""
+    found: list[tuple] = [(UNKNOWN, 0.0, [])] * len(texts)
+    mixed = []
+    for a, b in blocks(texts, SCORED_CHARS) if model.languages else ():
+        chars, starts, ends, cuts = _words(texts[a:b])
+        if not len(starts):
+            continue
+        scores = model.word_scores(chars, starts, ends)
+        sums = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores, axis=0, dtype=np.float64)])
+        best = (sums[cuts[1:]] - sums[cuts[:-1]]).argmax(axis=1)
+        switch = _may_switch(scores, cuts, best, penalty)
+        begins = np.append(0, np.cumsum([len(t or "") for t in texts[a:b]]))
+        for i in np.flatnonzero(np.diff(cuts)).tolist():
+            part = slice(cuts[i], cuts[i + 1])
+            if switch[i]:
+                mixed.append((a + i, starts[part] - begins[i], ends[part] - begins[i], scores[part].copy()))
+            else:
+                lang = model.languages[best[i]]
+                span = {"start": int(starts[part][0] - begins[i]), "end": int(ends[part][-1] - begins[i]), "lang": lang}
+                found[a + i] = (lang, 1.0, [span])
+    if mixed:
+        for (i, starts, ends, _), labels in zip(mixed, best_paths([m[3] for m in mixed], penalty)):
+            found[i] = _spans(starts, ends, labels, model)
+    return found
+
+
 def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """``(doc_id, lang_pred, score, spans)`` for every row, by its text alone.
 
@@ -192,34 +219,11 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
     letter is ``und`` with score 0, and so is any text if nothing was learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in parts(batches, 4000):
-            texts = batch.column("text").to_pylist()
-            found: list[tuple] = [(UNKNOWN, 0.0, [])] * len(texts)
-            mixed = []
-            for a, b in blocks(texts, SCORED_CHARS) if model.languages else ():
-                chars, starts, ends, cuts = _words(texts[a:b])
-                if not len(starts):
-                    continue
-                scores = model.word_scores(chars, starts, ends)
-                sums = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores, axis=0, dtype=np.float64)])
-                best = (sums[cuts[1:]] - sums[cuts[:-1]]).argmax(axis=1)
-                switch = _may_switch(scores, cuts, best, penalty)
-                begins = np.append(0, np.cumsum([len(t or "") for t in texts[a:b]]))
-                for i in np.flatnonzero(np.diff(cuts)).tolist():
-                    part = slice(cuts[i], cuts[i + 1])
-                    if switch[i]:
-                        mixed.append((a + i, starts[part] - begins[i], ends[part] - begins[i], scores[part].copy()))
-                    else:
-                        lang = model.languages[best[i]]
-                        span = {"start": int(starts[part][0] - begins[i]), "end": int(ends[part][-1] - begins[i]), "lang": lang}
-                        found[a + i] = (lang, 1.0, [span])
-            if mixed:
-                for (i, starts, ends, _), labels in zip(mixed, best_paths([m[3] for m in mixed], penalty)):
-                    found[i] = _spans(starts, ends, labels, model)
-            span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
+            found = _label(batch.column("text").to_pylist(), shared.value, penalty)
             langs, shares, spans = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(shares, pa.float64()), pa.array(spans, span_type)],
@@ -231,6 +235,18 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
     )
 
 
+def with_known_language(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
+    """The rows that ``identify`` gives a language, with all their columns and without a shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches):
+            found = _label(batch.column("text").to_pylist(), shared.value, penalty)
+            yield batch.filter(pa.array([lang != UNKNOWN for lang, _, _ in found], pa.bool_()))
+
+    return docs.mapInArrow(pick, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """Whether a document is left out of learning: one in four, by a checksum of its id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2

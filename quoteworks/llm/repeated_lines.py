@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteworks.llm.text_arrays import blank, blocks, code_points, lower_ascii, span_hashes
+from quoteworks.llm.text_arrays import blank, blocks, code_points, lower_ascii, parts, span_hashes
 from quoteworks.sources.workdir import shared_work_root
 
 MIN_CHARS = 20
@@ -46,7 +46,7 @@ def _line_keys(texts: list[str | None], min_chars: int) -> tuple[np.ndarray, ...
 
 
 def _lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches):
         ids, texts = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("text").to_pylist()
         for a, b in blocks(texts):
             owner, number, key_a, key_b = _line_keys(texts[a:b], min_chars)
@@ -165,7 +165,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     }).drop("_dropped")
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             kept = map(keep_lines, batch.column("text").to_pylist(), batch.column("_bitmap").to_pylist())
             batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(kept, pa.string()))
             yield batch.drop_columns(["_bitmap"])

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from quoteworks.llm.languages import best_paths, document_languages, identify, learn
+from quoteworks.llm.languages import best_paths, document_languages, identify, learn, with_known_language
 
 
 def test_paths_equal_trying_all_labels():
@@ -51,3 +51,10 @@ def test_held_out_documents(spark, sf001):
     held = document_languages(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id").where("lang IS NOT NULL")
     right = held.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.97
+
+
+def test_only_rows_with_a_language_stay_and_keep_their_columns(make_docs):
+    docs = make_docs(["the cat and the dog", None, "12 34", "", "the end of it"] * 3)
+    kept = with_known_language(docs, learn(docs))
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 4, 5, 9, 10, 14]
