@@ -18,10 +18,7 @@ from quoteworks.sources.workdir import new_work_dir
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without any identifiable language; those that mix languages stay."""
-    model = languages.learn(docs.where(~languages.held_out()))
-    rejected = languages.identify(docs, model).where(F.col("lang_pred") == languages.UNKNOWN)
-    rejected = rejected.select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    return languages.with_known_language(docs, languages.learn(docs.where(~languages.held_out())))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
