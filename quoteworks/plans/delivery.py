@@ -5,21 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteworks.operators.fetch import LANDED_SCHEMA, HttpProvider, NoProvider, fetch_requests, watchlist_requests
 from quoteworks.operators.history import merge_bars, read_history
 from quoteworks.operators.publish import publish_new, publish_records
 from quoteworks.operators.serving import feed_rows
 from quoteworks.plans.providers import coin_quotes_build, stock_quotes
 from quoteworks.plans.topics import TOPICS, decoded
+from quoteworks.sources.shipping import ship_package
 from quoteworks.sources.tables import read_table
 from quoteworks.sources.topics import topic_file_stream
 from quoteworks.sources.workdir import kept_dir, new_work_dir
 from quoteworks.streaming.archive import ArchivePaths, run_until_done, start_archive
 from quoteworks.streaming.feeds import catch_up, read_serving_table, start_feeds, write_serving_table
 
+# Session setting naming the providers' endpoint; without it nothing is called and every status is NULL.
+PROVIDER_URL_CONF = "spark.quoteworks.provider.url"
 # Quotes and bars before this time came with the first run, all others with the second.
 SECOND_RUN = "2024-05-20 00:00:00"
 
 
+def watchlist_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Call the providers once for every request of the watchlist and land what comes back."""
+    url = spark.conf.get(PROVIDER_URL_CONF, None)
+    ship_package(spark)
+    requests = watchlist_requests(read_table(spark, root, "watchlist"))
+    landed = f"{new_work_dir(spark, 'watchlist_fetch')}/responses"
+    provider = (lambda: HttpProvider(url)) if url else NoProvider
+    fetch_requests(requests, provider, spark.sparkContext.defaultParallelism).write.parquet(landed)
+    return spark.read.schema(LANDED_SCHEMA).parquet(landed)
+
+
 def carry_quotes(stocks: DataFrame, coins: DataFrame, target: str) -> None:
     """Publish new quotes to the topics under ``target`` and carry them into archives and feeds there.
 

@@ -181,7 +181,7 @@ def _poll_order(spark: SparkSession, root: str) -> DataFrame:
     return attempts.groupBy("poll_id", "symbol").agg(F.min("attempted_at").alias("attempted_at"))
 
 
-def _quotes_in_poll_order(spark: SparkSession, root: str) -> DataFrame:
+def quotes_in_poll_order(spark: SparkSession, root: str) -> DataFrame:
     quotes = stock_quotes(spark, root)
     return quotes.join(_poll_order(spark, root), ["poll_id", "symbol"], "left")
 
@@ -217,7 +217,7 @@ def missing_quote_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def moving_average_20(spark: SparkSession, root: str) -> DataFrame:
     """Twenty-quote simple moving average of each stock's price."""
-    rows = _quotes_in_poll_order(spark, root).where(F.col("price").isNotNull())
+    rows = quotes_in_poll_order(spark, root).where(F.col("price").isNotNull())
     frame = _symbol_order().rowsBetween(-19, 0)
     return rows.select(
         "symbol",
@@ -230,7 +230,7 @@ def moving_average_20(spark: SparkSession, root: str) -> DataFrame:
 
 def poll_to_poll_change(spark: SparkSession, root: str) -> DataFrame:
     """Each stock's change from one quoted poll to its next."""
-    rows = _quotes_in_poll_order(spark, root)
+    rows = quotes_in_poll_order(spark, root)
     order = _symbol_order()
     rows = rows.withColumn("prev_poll_id", F.lag("poll_id").over(order)).withColumn(
         "prev_price", F.lag("price").over(order)
@@ -277,7 +277,7 @@ def ema_price(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
     stable closed form over a window frame, so each symbol's polls (one row
     per poll, bounded by the polling history) run through pandas' ewm.
     """
-    rows = _quotes_in_poll_order(spark, root).where(F.col("price").isNotNull())
+    rows = quotes_in_poll_order(spark, root).where(F.col("price").isNotNull())
     rows = rows.select("symbol", "poll_id", "price", F.unix_micros(F.col("attempted_at").cast("timestamp")).alias("_t"))
     return rows.groupBy("symbol").applyInPandas(ema_of_rows(alpha), EMA_SCHEMA)
 

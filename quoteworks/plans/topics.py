@@ -253,19 +253,23 @@ def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
     )
 
 
-def heavy_hitter_keys(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Keys carrying at least ``share`` of their topic's keyed records.
+def frequent_keys(recs: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Keys with at least ``share`` of their topic's keyed records, in one pass with bounded memory.
 
-    Counts are exact: a map-side partially aggregated count per key, whose
-    memory per task is bounded by the distinct keys of that task and spills
-    when needed.  The reported count therefore never under- or over-states.
+    Every task keeps a summary of at most ``tracked`` keys for each topic, and summaries are merged.
+    ``est_count`` is never below the true count, and above it by a few times one in ``tracked``
+    of the topic's records at most.
     """
-    recs = _records(spark, root).where(F.col("key").isNotNull())
-    counts = recs.groupBy("topic", F.col("key").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("est_count"))
-    total = F.sum("est_count").over(Window.partitionBy("topic"))
-    return counts.withColumn("_total", total).where(F.col("est_count") >= F.col("_total") * share).select(
-        "topic", "key", F.col("est_count").cast("long")
-    )
+    most = 2 * int(1 / share)
+    keyed = recs.where(F.col("key").isNotNull()).select("topic", F.col("key").cast("string").alias("key"))
+    found = keyed.groupBy("topic").agg(F.expr(f"approx_top_k(key, {most}, {tracked})").alias("_keys"), F.count(F.lit(1)).alias("_total"))
+    keys = found.select("topic", "_total", F.inline("_keys").alias("key", "est_count"))
+    return keys.where(F.col("est_count") >= F.col("_total") * share).select("topic", "key", "est_count")
+
+
+def heavy_hitter_keys(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Keys carrying at least ``share`` of their topic's keyed records."""
+    return frequent_keys(_records(spark, root), share)
 
 
 def quote_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20240506) -> DataFrame:
