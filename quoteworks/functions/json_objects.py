@@ -31,3 +31,11 @@ def with_json_object(rows: DataFrame, text: Column, type_name: str, name: str) -
     return read.select(
         *rows.columns, F.get("_elements", F.lit(0)).alias(name), F.coalesce(whole, F.lit(False)).alias(f"{name}_valid")
     )
+
+
+def last_of_each_name(entries: Column) -> Column:
+    """The entries without those whose name comes again later."""
+    names = entries.getField("key")
+    reversed_names = F.reverse(names)
+    last = F.filter(entries, lambda entry, i: F.array_position(reversed_names, entry["key"]) == F.size(names) - i)
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)

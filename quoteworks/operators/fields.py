@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteworks.functions.json_objects import with_json_object
+from quoteworks.functions.json_objects import last_of_each_name, with_json_object
 from quoteworks.functions.text import utc_date
 from quoteworks.operators.records import value_text
 from quoteworks.sources.workdir import shared_work_root
@@ -30,14 +30,6 @@ def json_type(marked: Column) -> Column:
     )
 
 
-def _last_of_each_name(entries: Column) -> Column:
-    """The entries without those whose name comes again later."""
-    names = entries.getField("key")
-    reversed_names = F.reverse(names)
-    last = F.filter(entries, lambda entry, i: F.array_position(reversed_names, entry["key"]) == F.size(names) - i)
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
-
-
 def field_profile(records: DataFrame) -> DataFrame:
     """Records of each topic and UTC day that carry a top-level field in a JSON type, and their share.
 
@@ -50,7 +42,7 @@ def field_profile(records: DataFrame) -> DataFrame:
     entries = read.where("_msg_valid").select("topic", "day", F.map_entries("_msg").alias("_entries"))
     # One entry without a name stands for the record itself.
     record = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
-    fields = entries.select("topic", "day", F.explode(F.concat(record, _last_of_each_name(F.col("_entries")))).alias("_e"))
+    fields = entries.select("topic", "day", F.explode(F.concat(record, last_of_each_name(F.col("_entries")))).alias("_e"))
     name = F.expr("substring(_e.key, 2)").alias("field")
     counts = fields.groupBy("topic", "day", name, json_type(F.col("_e.value")).alias("json_type")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     totals = counts.where("field IS NULL").select("topic", "day", F.col("n").alias("_records"))

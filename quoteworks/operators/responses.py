@@ -10,14 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteworks.functions.json_objects import END
+
 GLOBAL_QUOTE = "Global Quote"
 # Entry name a coin provider uses for its own error report.
 COIN_STATUS_ENTRY = "status"
 
 
 def body_entries(body: Column) -> Column:
-    """Top-level entries of a JSON object as map<string, variant>; NULL if not an object."""
-    return F.from_json(body, "map<string,variant>")
+    """Top-level entries of a JSON object as map<string, variant>; NULL if the text isn't just one object."""
+    framed = F.concat(F.lit("["), body, F.lit(f',{{"{END}":"1"}}]'))
+    elements = F.from_json(framed, "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    whole = (F.size(elements) == 2) & F.get(elements, F.lit(1)).getItem(END).isNotNull()
+    return F.when(whole, F.get(elements, F.lit(0)))
 
 
 def is_object(value: Column) -> Column:

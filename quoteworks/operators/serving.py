@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteworks.functions.json_objects import with_json_object
 from quoteworks.operators.records import CRYPTO_TOPIC, FINANCIAL_TOPIC
-from quoteworks.operators.responses import body_entries, variant_number, variant_text
+from quoteworks.operators.responses import variant_number, variant_text
 
 # Backend topic names and the feeds they route to; matching is exact.
 FEED_OF_TOPIC = {"financial": FINANCIAL_TOPIC, "crypto": CRYPTO_TOPIC}
@@ -119,7 +119,7 @@ def feed_rows(envelopes: DataFrame) -> DataFrame:
     assessed = assess_envelopes(envelopes).where(F.col("feed").isNotNull())
     # Variants keep the types of values apart, but refuse objects with repeated keys;
     # those are read by field instead, where the last value counts.
-    entries = F.map_entries(body_entries(F.col("body")))
+    entries = F.map_entries(F.from_json("body", "map<string,variant>"))
     plain = F.from_json(last_value(F.col("_top"), "data"), _SERVED_TYPE)
     assessed = assessed.select("*", F.explode(F.array(F.struct(last_value(entries, "data").alias("data"), entries.isNull().alias("repeats")))).alias("_read"))
     assessed = assessed.withColumn("_plain", F.when(F.col("_read.repeats"), plain))

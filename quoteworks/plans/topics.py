@@ -401,6 +401,8 @@ def symbol_return_clusters(spark: SparkSession, root: str, k: int = 4, seed: int
         F.stddev_samp("ret").alias("return_sd"),
         F.coalesce(F.avg("volatility"), F.lit(0.0)).alias("mean_volatility"),
     ).where(F.col("n_days") >= 2)
+    if profile.isEmpty():
+        return profile.withColumn("cluster", F.lit(0)).select("symbol", "n_days", "mean_return", "return_sd", "mean_volatility", "cluster")
     features = VectorAssembler(inputCols=["mean_return", "return_sd", "mean_volatility"], outputCol="_raw").transform(profile)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(features).transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster").fit(scaled)

@@ -126,3 +126,16 @@ def test_fetch_lands_every_request_and_failures_become_rows(spark):
     assert sorted(landed) == [("coin", "btc,eth"), ("stock", "BAD"), ("stock", "IBM")]
     assert landed[("stock", "BAD")].status is None and "TimeoutError" in landed[("stock", "BAD")].error
     assert landed[("coin", "btc,eth")].status == 200
+
+
+def test_bodies_must_be_one_object_and_the_last_of_repeated_entries_counts(spark):
+    from quoteworks.operators import coins, responses
+
+    bodies = ['{"btc":{"usd":1}} x', "{'btc':{'usd':1}}", '{"btc":{"usd":1}} {"eth":{"usd":2}}', '[{"btc":{"usd":1}}]',
+              '{"btc":{"usd":1},"eth":{"usd":5},"btc":{"usd":2}}', '{"status":{"error_code":429}}', ' {"btc":{}} ', ""]
+    rows = spark.createDataFrame([(i, 1, "usd", 200, None, body) for i, body in enumerate(bodies)],
+                                 "request_id long, poll_id long, currency string, status int, error string, body string")
+    reasons = {r["request_id"]: r["reason"] for r in responses.assess_coin_responses(rows).collect()}
+    assert reasons == {0: "not_json", 1: "not_json", 2: "not_json", 3: "not_json", 4: None, 5: "no_quote", 6: None, 7: "not_json"}
+    entries = sorted((r["request_id"], r["entry"], r["price"]) for r in coins.coin_price_entries(rows).collect())
+    assert entries == [(4, "btc", 2.0), (4, "eth", 5.0), (6, "btc", None)]
