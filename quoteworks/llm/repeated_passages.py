@@ -1,8 +1,7 @@
 """Passages that several documents repeat, word by word or slightly changed.
 
-Long paragraphs get MinHash signatures, as many as bands would need.  Neighbours in
-their order are candidates, and so is the centre of all that share first values: edited
-copies of one text are often closer to it than to each other.  Candidates are
+Long paragraphs get MinHash signatures cut into bands, as many and as strict as a high
+recall needs.  Paragraphs that collide in a band are joined with the one at its centre,
 compared on their whole shingle sets and grouped by connected components.  Of each
 group the first paragraph stays.  Equal paragraphs count as one text, so a passage
 that a third of all documents hold is compared once.  Passages that run over several
@@ -19,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteworks.llm.hash_filter import hash_filter, may_hold
 from quoteworks.llm.shared_runs import shared_runs
-from quoteworks.llm.signature_forest import DEPTH, candidates, signatures
+from quoteworks.llm.signature_forest import signatures
 from quoteworks.llm.similar_texts import linked_groups
-from quoteworks.llm.text_arrays import blocks, code_points, plain_words, shingle_hashes, span_hashes
+from quoteworks.llm.text_arrays import blocks, code_points, distinct_per_text, mix, plain_words, shingle_hashes, span_hashes
 from quoteworks.sources.workdir import shared_work_root
 
 MIN_WORDS = 50
@@ -30,7 +30,9 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 RECALL = 0.999
 MAX_BANDS = 8
-_PARAGRAPHS = "doc_id long, start long, end long, n_words long, same long, orders array<binary>"
+# Values of the signature behind each band that tell apart members of a large one.
+DEPTH = 8
+_PARAGRAPHS = "doc_id long, start long, end long, n_words long, same long, size long, bands array<long>"
 
 
 def tuned_bands(similarity: float, recall: float = RECALL, most: int = MAX_BANDS) -> tuple[int, int]:
@@ -42,27 +44,83 @@ def tuned_bands(similarity: float, recall: float = RECALL, most: int = MAX_BANDS
     return needed(values), values
 
 
-def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int, shingle_words: int, trees: int) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[tuple]:
+    """Lines of enough words in each block of texts: their text, document, place and words."""
     for batch in batches:
         ids, texts = batch.column("doc_id").to_numpy(), batch.column("text").to_pylist()
         for a, b in blocks(texts):
             pieces = [(i, piece) for i, text in enumerate(texts[a:b]) for piece in text.split("\n")]
-            owner = np.array([i for i, _ in pieces])
-            _, bounds = code_points([p for _, p in pieces])
+            owner, lines = np.array([i for i, _ in pieces]), [piece for _, piece in pieces]
+            _, bounds = code_points(lines)
             first = np.searchsorted(owner, owner)
             starts = bounds[:-1] - bounds[first] + np.arange(len(owner)) - first
-            words, cuts = plain_words([p for _, p in pieces])
+            words, cuts = plain_words(lines)
             chosen = np.flatnonzero(np.diff(cuts) >= min_words)
-            if not len(chosen):
-                continue
-            hashes, of = shingle_hashes(words, cuts, shingle_words)
-            cells = signatures(hashes, of, len(pieces), trees * DEPTH)[chosen].astype(">u4").tobytes()
-            cells = pa.array([cells[i : i + 4 * DEPTH] for i in range(0, len(cells), 4 * DEPTH)], pa.binary())
-            same = span_hashes(words, cuts[chosen], cuts[chosen + 1])
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(chosen) + 1) * trees, pa.int32()), cells)
-            ends = starts + np.diff(bounds)
-            columns = [ids[a + owner[chosen]], starts[chosen], ends[chosen], np.diff(cuts)[chosen], same.view(np.int64)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], ["doc_id", "start", "end", "n_words", "same", "orders"])
+            if len(chosen):
+                same = span_hashes(words, cuts[chosen], cuts[chosen + 1]).view(np.int64)
+                yield lines, chosen, ids[a + owner[chosen]], starts[chosen], (starts + np.diff(bounds))[chosen], words, cuts, same
+
+
+def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int, shingle_words: int, bands: int, values: int) -> Iterator[pa.RecordBatch]:
+    for lines, chosen, ids, starts, ends, words, cuts, same in _lines(batches, min_words):
+        hashes, of = shingle_hashes(words, cuts, shingle_words)
+        _, sizes = distinct_per_text(hashes, of, len(lines))
+        least = signatures(hashes, of, len(lines), bands * DEPTH)[chosen].reshape(-1, bands, DEPTH).astype(np.uint64)
+        keys = [np.tile(mix(np.arange(1, bands + 1, dtype=np.uint64)), (len(chosen), 1))]
+        for i in range(DEPTH):
+            keys.append(mix(keys[-1] + least[:, :, i]))
+        both = np.hstack([keys[values], keys[DEPTH]]).view(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(chosen) + 1) * 2 * bands, pa.int32()), pa.array(both.ravel()))
+        columns = [ids, starts, ends, np.diff(cuts)[chosen], same, sizes[chosen]]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], ["doc_id", "start", "end", "n_words", "same", "size", "bands"])
+
+
+def _place_keys(same: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return mix(same.view(np.uint64) + mix(ids.view(np.uint64)))
+
+
+def _texts_of(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
+    """``(id, text)`` of the paragraphs ``wanted(same, doc_id)``; all others stay where they are."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _place_keys(batch.column("same").to_numpy(), batch.column("doc_id").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["key"])
+
+    table = texts.sparkSession.sparkContext.broadcast(hash_filter(wanted.select("same", "doc_id").mapInArrow(keys, "key long"), "key"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines, chosen, ids, *_, same in _lines(batches, min_words):
+            at = np.flatnonzero(may_hold(table.value, _place_keys(same, ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(same[at]), pa.array([lines[i] for i in chosen[at]], pa.string())], ["id", "text"])
+
+    return texts.mapInArrow(pick, "id long, text string").dropDuplicates(["id"])
+
+
+def colliding(paragraphs: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(src, dst, weight)`` of ``(id, size, bands)`` that share a band; weight counts how many.
+
+    Every paragraph is joined with the centre of each of its bands: the one that meets most
+    others in all its bands.  Edited copies of one text are often closer to it than to
+    each other.  ``bands`` also holds longer parts of the signature, and two bands in a row
+    count as one more.  These split a large band, and each part has a centre too, so different
+    texts that collide still meet their own kind.  Equally good centres take turns.
+    Sets of unfit ``size`` can't be alike and are no pair.
+    """
+    members = paragraphs.select("id", "size", F.posexplode("bands").alias("place", "band"))
+    crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    met = members.join(crowded, "band").groupBy("id", "size").agg(
+        F.sum("n").alias("common"), F.sort_array(F.collect_list(F.struct("place", "band"))).alias("met")
+    ).select("id", "size", "common", F.col("met.band").alias("bands")).checkpoint()
+    following = F.expr("zip_with(slice(bands, 1, size(bands) - 1), slice(bands, 2, size(bands) - 1), (a, b) -> xxhash64(a, b))")
+    members = met.select("id", "size", "common", F.explode(F.concat("bands", following)).alias("band"))
+    centres = members.groupBy("band").agg(F.max(F.struct("common", F.xxhash64("id", "band").alias("turn"), "id", "size")).alias("centre"), F.count("*").alias("n")).where("n > 1")
+    other, size = F.col("centre.id"), F.col("centre.size")
+    fits = 100 * F.least("size", size) >= percent * F.greatest("size", size)
+    return (
+        members.join(centres, "band").where((F.col("id") != other) & fits)
+        .groupBy(F.least("id", other).alias("src"), F.greatest("id", other).alias("dst")).agg(F.count("*").alias("weight"))
+    )
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -76,17 +134,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, shingle_words
     Rows with a null id or text have no paragraphs; rows that share an id are one document.
     """
     shared_work_root(docs.sparkSession)
-    trees, _ = tuned_bands(percent / 100)
+    bands, values = tuned_bands(percent / 100)
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    paragraphs = texts.mapInArrow(lambda batches: _paragraphs(batches, min_words, shingle_words, trees), _PARAGRAPHS).checkpoint()
-    distinct = paragraphs.dropDuplicates(["same"]).checkpoint()
-    pairs = candidates(distinct.select(F.col("same").alias("id"), F.lit(1).cast("long").alias("size"), "orders"), percent).checkpoint()
-    needed = pairs.select(F.col("src").alias("same")).union(pairs.select("dst")).distinct()
-    places = distinct.join(needed, "same").select("same", "doc_id", "start", "end")
-    passages = places.join(texts, "doc_id").select(F.col("same").alias("id"), F.expr("substring(text, CAST(start AS INT) + 1, CAST(end - start AS INT))").alias("text"))
-    groups = linked_groups(pairs, passages.dropDuplicates(["id"]).checkpoint(), shingle_words, percent)
-
-    grouped = paragraphs.drop("orders").distinct().join(groups.toDF("same", "_group"), "same", "left").withColumn("_group", F.coalesce("_group", "same"))
+    paragraphs = texts.mapInArrow(lambda batches: _paragraphs(batches, min_words, shingle_words, bands, values), _PARAGRAPHS).checkpoint()
+    distinct = paragraphs.dropDuplicates(["same"]).select("same", "doc_id", "size", "bands").checkpoint()
+    pairs = colliding(distinct.select(F.col("same").alias("id"), "size", "bands"), percent).checkpoint()
+    paired = pairs.select(F.explode(F.array("src", "dst")).alias("same")).distinct()
+    passages = _texts_of(texts, distinct.join(paired, "same", "left_semi"), min_words).checkpoint()
+    groups = linked_groups(pairs, passages, shingle_words, percent)
+
+    grouped = paragraphs.drop("size", "bands").distinct().join(groups.toDF("same", "_group"), "same", "left").withColumn("_group", F.coalesce("_group", "same"))
     firsts = grouped.groupBy("_group").agg(F.min(F.struct("doc_id", "start")).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
     alike = grouped.join(firsts, "_group").select(
         "doc_id", "start", "end", "n_words", F.col("_first.doc_id").alias("first_doc_id"),
