@@ -14,9 +14,9 @@ def hash_filter(df: DataFrame, column: str) -> np.ndarray:
     high = F.shiftrightunsigned(column, 64 - FILTER_BITS)
     low = F.col(column).bitwiseAND((1 << FILTER_BITS) - 1)
     bits = df.select(F.explode(F.array(high, low)).alias("bit"))
-    cells = bits.groupBy(F.shiftright("bit", 5).alias("cell")).agg(F.bit_or(F.expr("1L << CAST(bit & 31 AS INT)")).alias("bits")).toPandas()
+    cells = bits.groupBy(F.shiftright("bit", 5).alias("cell")).agg(F.bit_or(F.expr("1L << CAST(bit & 31 AS INT)")).alias("bits")).toArrow()
     table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return table
 
 

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from quoteworks.llm.hash_filter import hash_filter, may_hold
 from quoteworks.llm.shared_runs import shared_runs
 from quoteworks.llm.signature_forest import signatures
-from quoteworks.llm.similar_texts import linked_groups
+from quoteworks.llm.similar_texts import confirm
 from quoteworks.llm.text_arrays import blocks, code_points, distinct_per_text, mix, plain_words, shingle_hashes, span_hashes
+from quoteworks.operators.graph import connected_components
 from quoteworks.sources.workdir import shared_work_root
 
 MIN_WORDS = 50
@@ -98,7 +99,7 @@ def _texts_of(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
 
 
 def colliding(paragraphs: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(src, dst, weight)`` of ``(id, size, bands)`` that share a band; weight counts how many.
+    """Pairs ``(src, dst)`` of ``(id, size, bands)`` that share a band.
 
     Every paragraph is joined with the centre of each of its bands: the one that meets most
     others in all its bands.  Edited copies of one text are often closer to it than to
@@ -119,7 +120,7 @@ def colliding(paragraphs: DataFrame, percent: int) -> DataFrame:
     fits = 100 * F.least("size", size) >= percent * F.greatest("size", size)
     return (
         members.join(centres, "band").where((F.col("id") != other) & fits)
-        .groupBy(F.least("id", other).alias("src"), F.greatest("id", other).alias("dst")).agg(F.count("*").alias("weight"))
+        .select(F.least("id", other).alias("src"), F.greatest("id", other).alias("dst")).distinct()
     )
 
 
@@ -141,7 +142,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, shingle_words
     pairs = colliding(distinct.select(F.col("same").alias("id"), "size", "bands"), percent).checkpoint()
     paired = pairs.select(F.explode(F.array("src", "dst")).alias("same")).distinct()
     passages = _texts_of(texts, distinct.join(paired, "same", "left_semi"), min_words).checkpoint()
-    groups = linked_groups(pairs, passages, shingle_words, percent)
+    links = confirm(pairs, passages, shingle_words, percent).checkpoint()
+    linked = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    groups = connected_components(linked, links).checkpoint()
 
     grouped = paragraphs.drop("size", "bands").distinct().join(groups.toDF("same", "_group"), "same", "left").withColumn("_group", F.coalesce("_group", "same"))
     firsts = grouped.groupBy("_group").agg(F.min(F.struct("doc_id", "start")).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
