@@ -252,7 +252,7 @@ EMA_SCHEMA = T.StructType(
 
 
 def ema_of_rows(alpha: float):
-    """A pandas function computing the recursive average of one symbol's rows.
+    """A pandas function that continues the recursive average ``_carried`` over rows of one symbol.
 
     Defined as a closure so executors receive it by value and need not
     import this package.
@@ -262,24 +262,45 @@ def ema_of_rows(alpha: float):
         import pandas
 
         rows = rows.sort_values(["_t", "poll_id"], na_position="last", kind="mergesort")
-        ema = rows["price"].ewm(alpha=alpha, adjust=False).mean()
+        carried = rows["_carried"].iloc[:1].dropna()
+        ema = pandas.concat([carried, rows["price"]]).ewm(alpha=alpha, adjust=False).mean().iloc[len(carried) :]
         return pandas.DataFrame(
-            {"symbol": rows["symbol"], "poll_id": rows["poll_id"], "price": rows["price"], "ema": ema}
+            {"symbol": rows["symbol"], "poll_id": rows["poll_id"], "price": rows["price"], "ema": ema.to_numpy()}
         )
 
     return run
 
 
-def ema_price(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
-    """Exponential moving average of each stock's quote price, carried across polls.
+def moving_averages(rows: DataFrame, alpha: float) -> DataFrame:
+    """``(symbol, poll_id, price, ema)`` of ``(symbol, poll_id, price, attempted_at)``, day by day.
 
-    The recursion ema = alpha * price + (1 - alpha) * previous ema has no
-    stable closed form over a window frame, so each symbol's polls (one row
-    per poll, bounded by the polling history) run through pandas' ewm.
+    A day of n prices turns an average e into (1 - alpha)^n * e + s.  These summaries, one row a
+    day, are combined in order to give what each day starts from; then all days are
+    computed side by side, so no task holds a symbol's whole history.
     """
-    rows = quotes_in_poll_order(spark, root).where(F.col("price").isNotNull())
-    rows = rows.select("symbol", "poll_id", "price", F.unix_micros(F.col("attempted_at").cast("timestamp")).alias("_t"))
-    return rows.groupBy("symbol").applyInPandas(ema_of_rows(alpha), EMA_SCHEMA)
+    rows = rows.select(
+        "symbol", "poll_id", "price", F.unix_micros(F.col("attempted_at").cast("timestamp")).alias("_t"),
+        F.coalesce(F.to_date("attempted_at"), F.lit("9999-12-31").cast("date")).alias("_day"),
+    )
+    back = Window.partitionBy("symbol", "_day").orderBy(F.col("_t").desc_nulls_first(), F.desc("poll_id"))
+    keep = F.lit(1.0 - alpha)
+    days = rows.withColumn("_after", F.row_number().over(back) - 1).groupBy("symbol", "_day").agg(
+        F.sum(F.lit(alpha) * F.pow(keep, F.col("_after")) * F.col("price")).alias("s"), F.count("*").alias("n"),
+        F.max_by("price", "_after").alias("first"),
+    )
+    history = days.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("_day", "s", "n", "first"))).alias("_days"))
+    start = F.struct(F.col("_days")[0]["first"].alias("ema"), F.array().cast("array<double>").alias("starts"))
+    steps = F.aggregate("_days", start, lambda at, day: F.struct(
+        (F.pow(keep, day["n"]) * at["ema"] + day["s"]).alias("ema"), F.concat(at["starts"], F.array(at["ema"])).alias("starts"),
+    ))
+    starts = history.select("symbol", F.explode(F.arrays_zip(F.col("_days._day").alias("_day"), steps["starts"].alias("_carried"))).alias("_s"))
+    carried = starts.select("symbol", F.col("_s._day").alias("_day"), F.col("_s._carried").alias("_carried"))
+    return rows.join(carried, ["symbol", "_day"]).groupBy("symbol", "_day").applyInPandas(ema_of_rows(alpha), EMA_SCHEMA)
+
+
+def ema_price(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
+    """Exponential moving average of each stock's quote price, carried across polls."""
+    return moving_averages(quotes_in_poll_order(spark, root).where(F.col("price").isNotNull()), alpha)
 
 
 def provider_price_divergence(spark: SparkSession, root: str, threshold_pct: float = 5.0) -> DataFrame:
@@ -345,9 +366,14 @@ def coin_market_cap_rank(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def wanted_market_caps(spark: SparkSession, root: str) -> DataFrame:
+    """Coin quotes with a market capitalisation, from the latest request of each poll and currency."""
+    return coins.latest_request_per_poll(_coin_quotes_with_time(spark, root)).where(F.col("market_cap") > 0)
+
+
 def coin_dominance(spark: SparkSession, root: str) -> DataFrame:
     """Each wanted coin's share of wanted market capitalisation per poll and currency."""
-    q = coins.latest_request_per_poll(_coin_quotes_with_time(spark, root)).where(F.col("market_cap") > 0)
+    q = wanted_market_caps(spark, root)
     total = F.sum("market_cap").over(Window.partitionBy("request_id"))
     return q.select("poll_id", "currency", "coin", "market_cap", (F.col("market_cap") / total).alias("share"))
 
