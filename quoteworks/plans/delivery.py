@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteworks.operators.fetch import LANDED_SCHEMA, HttpProvider, NoProvider, fetch_requests, watchlist_requests
 from quoteworks.operators.history import merge_bars, read_history
 from quoteworks.operators.publish import publish_new, publish_records
+from quoteworks.operators.repair import COLUMNS, old_archive_rows, repair_archive
 from quoteworks.operators.serving import feed_rows
 from quoteworks.plans.providers import coin_quotes_build, stock_quotes
 from quoteworks.plans.topics import TOPICS, decoded
@@ -15,12 +16,13 @@ from quoteworks.sources.shipping import ship_package
 from quoteworks.sources.tables import read_table
 from quoteworks.sources.topics import topic_file_stream
 from quoteworks.sources.workdir import kept_dir, new_work_dir
+from quoteworks.streaming.alerts import add_alerts
 from quoteworks.streaming.archive import ArchivePaths, run_until_done, start_archive
 from quoteworks.streaming.feeds import catch_up, read_serving_table, start_feeds, write_serving_table
 
 # Session setting naming the providers' endpoint; without it nothing is called and every status is NULL.
 PROVIDER_URL_CONF = "spark.quoteworks.provider.url"
-# Quotes and bars before this time came with the first run, all others with the second.
+# Quotes, bars and records before this time came with the first run, all others with the second.
 SECOND_RUN = "2024-05-20 00:00:00"
 
 
@@ -77,3 +79,21 @@ def bar_history_merge(spark: SparkSession, root: str) -> DataFrame:
     for part in (early, ~early, ~early):
         merge_bars(spark, bars.where(part), target)
     return read_history(spark, target)
+
+
+def price_move_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts on prices that moved ten percent since the last one, raised by two runs over the topics."""
+    target, recs = new_work_dir(spark, "price_alerts"), read_table(spark, root, "topic_records")
+    early = F.col("timestamp") < F.lit(f"{SECOND_RUN} UTC").cast("timestamp")
+    add_alerts(recs.where(early), target)
+    return add_alerts(recs.where(~early), target)
+
+
+def archive_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Both old archives, repaired from the records that the topics still hold, and stored by topic."""
+    recs = read_table(spark, root, "topic_records")
+    held = recs.where(F.col("timestamp") >= F.lit(f"{SECOND_RUN} UTC").cast("timestamp"))
+    repaired = repair_archive(old_archive_rows(recs), held)
+    stored = f"{new_work_dir(spark, 'archive_repair')}/archives"
+    repaired.write.partitionBy("topic").parquet(stored)
+    return spark.read.schema(repaired.schema).parquet(stored).select(*COLUMNS, "repaired")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteworks.functions.numeric import pct_change, to_number
 from quoteworks.functions.text import parse_time_text, time_text
 from quoteworks.operators import coins, responses, stocks
+from quoteworks.operators.blocks import in_blocks
 from quoteworks.operators.correlation import pairwise_correlation
 from quoteworks.operators.graph import connected_components
 from quoteworks.operators.quotes import hour_of
@@ -186,8 +187,22 @@ def quotes_in_poll_order(spark: SparkSession, root: str) -> DataFrame:
     return quotes.join(_poll_order(spark, root), ["poll_id", "symbol"], "left")
 
 
+def _poll_sort() -> list[Column]:
+    return [F.col("attempted_at").asc_nulls_last(), F.col("poll_id")]
+
+
 def _symbol_order() -> Window:
-    return Window.partitionBy("symbol").orderBy(F.col("attempted_at").asc_nulls_last(), "poll_id")
+    return Window.partitionBy("symbol").orderBy(*_poll_sort())
+
+
+def _in_poll_blocks(rows: DataFrame, before: int) -> DataFrame:
+    """Blocks of each symbol's quotes in poll order; quotes without a time come last."""
+    day = F.coalesce(F.to_date("attempted_at"), F.lit("9999-12-31").cast("date"))
+    return in_blocks(rows, ["symbol"], day, _poll_sort(), before)
+
+
+def _block_order() -> Window:
+    return Window.partitionBy("symbol", "_block").orderBy(*_poll_sort())
 
 
 def missing_quote_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -217,25 +232,27 @@ def missing_quote_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def moving_average_20(spark: SparkSession, root: str) -> DataFrame:
     """Twenty-quote simple moving average of each stock's price."""
-    rows = quotes_in_poll_order(spark, root).where(F.col("price").isNotNull())
-    frame = _symbol_order().rowsBetween(-19, 0)
-    return rows.select(
+    rows = _in_poll_blocks(quotes_in_poll_order(spark, root).where(F.col("price").isNotNull()), 19)
+    frame = _block_order().rowsBetween(-19, 0)
+    averaged = rows.select(
         "symbol",
         "poll_id",
         "price",
         F.avg("price").over(frame).alias("ma20"),
         F.count("price").over(frame).cast("int").alias("n_window"),
+        "_own",
     )
+    return averaged.where("_own").drop("_own")
 
 
 def poll_to_poll_change(spark: SparkSession, root: str) -> DataFrame:
     """Each stock's change from one quoted poll to its next."""
-    rows = quotes_in_poll_order(spark, root)
-    order = _symbol_order()
+    rows = _in_poll_blocks(quotes_in_poll_order(spark, root), 1)
+    order = _block_order()
     rows = rows.withColumn("prev_poll_id", F.lag("poll_id").over(order)).withColumn(
         "prev_price", F.lag("price").over(order)
     ).withColumn("_has_prev", F.lag(F.lit(1)).over(order).isNotNull())
-    return rows.where("_has_prev").select(
+    return rows.where("_own AND _has_prev").select(
         "symbol", "poll_id", "prev_poll_id", "price", "prev_price",
         pct_change(F.col("price"), F.col("prev_price")).alias("change_pct"),
     )

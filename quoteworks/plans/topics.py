@@ -9,6 +9,7 @@ from quoteworks.functions.numeric import pct_change
 from quoteworks.functions.text import hour_start_utc, ntz_epoch_seconds, utc_date
 from quoteworks.operators import quotes as qops
 from quoteworks.operators import records
+from quoteworks.operators.blocks import BLOCK_ROWS, in_blocks
 from quoteworks.operators.fields import field_profile
 from quoteworks.operators.serving import serving_rows, wrap_envelopes
 from quoteworks.sources.tables import read_table
@@ -176,19 +177,26 @@ def top_movers_daily(spark: SparkSession, root: str, top: int = 10) -> DataFrame
     return ranked("up", up).unionByName(ranked("down", down))
 
 
+def return_spikes(quotes: DataFrame, lookback: int, min_history: int, z_limit: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each return against the ``lookback`` returns before it; a long history is read in blocks."""
+    rows = qops.priced(quotes).where("price > 0").select("topic", "instrument", "ts", "partition", "offset", "price")
+    order = ["ts", "partition", "offset"]
+    # One price more than returns, as the first return needs the price before it.
+    rows = in_blocks(rows, ["topic", "instrument"], qops.hour_of(F.col("ts")), order, lookback + 1, block_rows)
+    block = Window.partitionBy("topic", "instrument", "_block").orderBy(*order)
+    prior = block.rowsBetween(-lookback, -1)
+    r = rows.withColumn("r", F.ln(F.col("price") / F.lag("price").over(block))).where("r IS NOT NULL")
+    r = r.withColumn("mu", F.avg("r").over(prior)).withColumn("sd", F.stddev_samp("r").over(prior)).withColumn("n_prior", F.count("r").over(prior))
+    r = r.where(F.col("_own") & (F.col("n_prior") >= min_history) & (F.col("sd") > 0))
+    z = (F.col("r") - F.col("mu")) / F.col("sd")
+    return r.select("topic", "partition", "offset", "instrument", "r", z.alias("z"), (F.abs(z) > z_limit).alias("flagged"))
+
+
 def price_spike_flags(
     spark: SparkSession, root: str, lookback: int = 50, min_history: int = 10, z_limit: float = 4.0
 ) -> DataFrame:
     """Quotes whose return is extreme against the instrument's previous returns."""
-    r = qops.with_log_returns(deduplicated(spark, root), per_day=False).where(F.col("r").isNotNull())
-    order = Window.partitionBy("topic", "instrument").orderBy("ts", "partition", "offset")
-    prior = order.rowsBetween(-lookback, -1)
-    r = r.withColumn("mu", F.avg("r").over(prior)).withColumn("sd", F.stddev_samp("r").over(prior)).withColumn(
-        "n_prior", F.count("r").over(prior)
-    )
-    r = r.where((F.col("n_prior") >= min_history) & (F.col("sd") > 0))
-    z = (F.col("r") - F.col("mu")) / F.col("sd")
-    return r.select("topic", "partition", "offset", "instrument", "r", z.alias("z"), (F.abs(z) > z_limit).alias("flagged"))
+    return return_spikes(deduplicated(spark, root), lookback, min_history, z_limit)
 
 
 def latest_quote_per_symbol(spark: SparkSession, root: str) -> DataFrame:
