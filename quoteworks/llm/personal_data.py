@@ -5,6 +5,7 @@ Only built-in functions are used.  Positions are code points, the end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 40
 CONTEXT_GAIN = 0.3
 MIN_SCORE = 0.5
+# No match of any kind has fewer characters, which bounds how many lie in a context.
+SHORTEST = 5
+# Positions are added up for so many matches at a time.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -58,35 +63,57 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 _SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, also where ``body`` uses it for every element of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _sums_before(numbers: Column) -> Column:
+    """The sum of the numbers before each one.
+
+    Adding to an array copies it, so that is done for a block of numbers at a time.
+    """
+    nothing = F.struct(F.lit(0).alias("total"), F.expr("CAST(array() AS array<int>)").alias("before"))
+
+    def sums(part: Column) -> Column:
+        return F.aggregate(part, nothing, lambda s, n: F.struct((s["total"] + n).alias("total"), F.concat(s["before"], F.array(s["total"])).alias("before")))
+
+    def joined(blocks: Column) -> Column:
+        earlier = sums(F.transform(blocks, lambda b: b["total"]))["before"]
+        return _bound(earlier, lambda e: F.flatten(F.transform(blocks, lambda b, i: F.transform(b["before"], lambda n: n + F.get(e, i)))))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(BLOCK))
+    return _bound(F.transform(starts, lambda at: sums(F.slice(numbers, at, F.lit(BLOCK)))), joined)
+
+
 def _located(kind: Kind) -> Column:
     """Spans of a kind from its matches and the text between them, each with the text around it."""
     matches, between = F.col(f"_{kind.name}"), F.split("_text", kind.pattern, -1)
-
-    def place(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
-        end = start + F.length(pair["value"])
-        before = F.right(F.concat(state["tail"], F.right(pair["before"], F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
-        around = F.concat_ws("\n", before, pair["after"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), around.alias("around"))
-        tail = F.right(F.concat(before, pair["value"]), F.lit(CONTEXT_CHARS))
-        return F.struct(end.alias("at"), tail.alias("tail"), F.concat(state["found"], F.array(span)).alias("found"))
-
-    nothing = F.struct(
-        F.lit(0).alias("at"), F.lit("").alias("tail"),
-        F.expr("CAST(array() AS array<struct<start:int,end:int,value:string,around:string>>)").alias("found"),
-    )
-    # The text after each match, put together from the last one back to the first.
-    pieces = F.arrays_zip(F.slice(between, F.lit(2), F.size(matches)).alias("text"), F.slice(matches, F.lit(2), F.size(matches)).alias("value"))
-
-    def follow(after: Column, piece: Column) -> Column:
-        text = F.concat(F.left(piece["text"], F.lit(CONTEXT_CHARS)), F.coalesce(piece["value"], F.lit("")), F.coalesce(F.get(after, F.lit(0)), F.lit("")))
-        return F.concat(F.array(F.left(text, F.lit(CONTEXT_CHARS))), after)
-
-    pieces = F.transform(pieces, lambda p: F.struct(p["text"].alias("text"), p["value"].alias("value")))
-    after = F.aggregate(F.reverse(pieces), F.expr("CAST(array() AS array<string>)"), follow)
-    pairs = F.arrays_zip(matches.alias("value"), F.slice(between, F.lit(1), F.size(matches)).alias("before"), after.alias("after"))
-    pairs = F.transform(pairs, lambda p: F.struct(p["value"].alias("value"), p["before"].alias("before"), p["after"].alias("after")))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, nothing, place, lambda s: s["found"]))
+    near, reach = F.lit(CONTEXT_CHARS), F.lit(CONTEXT_CHARS // SHORTEST)
+
+    def edges(found: Column) -> Column:
+        """What each match, with the text before or after it, adds to the context of its neighbours."""
+        values, texts = found["values"], found["texts"]
+        return F.struct(
+            values.alias("values"), texts.alias("texts"),
+            F.transform(values, lambda v, i: F.right(F.concat(F.get(texts, i), v), near)).alias("left"),
+            F.transform(values, lambda v, i: F.left(F.concat(v, F.get(texts, i + 1)), near)).alias("right"),
+            _bound(F.transform(values, lambda v, i: F.length(F.get(texts, i)) + F.length(v)), _sums_before).alias("offsets"),
+        )
+
+    def spans(found: Column) -> Column:
+        def span(value: Column, i: Column) -> Column:
+            start = F.get(found["offsets"], i) + F.length(F.get(found["texts"], i))
+            first = F.greatest(i - reach, F.lit(0))
+            before = F.concat(F.array_join(F.slice(found["left"], first + 1, i - first), ""), F.right(F.get(found["texts"], i), near))
+            after = F.concat(F.left(F.get(found["texts"], i + 1), near), F.array_join(F.slice(found["right"], i + 2, reach), ""))
+            around = F.concat_ws("\n", F.right(before, near), F.left(after, near))
+            return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), around.alias("around"))
+
+        return F.transform(found["values"], span)
+
+    found = F.struct(matches.alias("values"), between.alias("texts"))
+    return F.when(F.size(matches) > 0, _bound(_bound(found, edges), spans))
 
 
 def _scored(kind: Kind, min_score: float) -> str:

@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -67,3 +68,14 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert other["name"] == "ann" and other["role"] == "user" and other["loss_end"] == 0
     assert views["ann", 0]["role"] == "system" and views["ann", 3]["name"] is None
     assert seen.where(F.col("conv_id") == 2).count() == 0
+
+
+def test_many_matches_in_one_text_keep_their_places(spark):
+    parts = ["write a.b@ex.com or é ", "+1 234 567 8901, ", "account 12345678 "] * 10_000  # made up for the test
+    text = "".join(parts)
+    found = find_personal_data(spark.createDataFrame([(text,)], "text string")).first()["personal_data"]
+    expected = {"email": "a.b@ex.com", "phone": "+1 234 567 8901", "account": "12345678"}
+    assert {kind: [s.start for s in found if s.kind == kind] for kind in expected} == {
+        kind: [m.start() for m in re.finditer(re.escape(value), text)] for kind, value in expected.items()
+    }
+    assert all(text[s.start : s.end] == expected[s.kind] for s in found)
