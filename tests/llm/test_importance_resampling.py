@@ -60,3 +60,15 @@ def test_empty_tables(spark):
     assert resample(none, none).count() == 0
     some = spark.createDataFrame([(i, f"word{i} " * 25) for i in range(20)], "doc_id long, text string")
     assert resample(some, none).where("rank IS NOT NULL").count() == 2
+
+
+def test_words_of_any_length_have_the_bucket_of_their_checksum(spark):
+    # Made-up words around and far beyond forty bytes, in one and in several bytes a letter.
+    words = ["a" * 39, "b" * 40, "C" * 41, "d" * 300, "日本" * 9, "é" * 21 + "X", "short"]
+    rows = [(i, " ".join(words[i:] + words[:i] * 3)) for i in range(7)]
+    target = [" ".join(words[2:5]), "D" * 300]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(t,) for t in target], "text string")
+    # With few buckets many words share one, so a wrong checksum shows in the weights.
+    for longest in (1, 2):
+        got = resample(docs, benchmark, 50, 5, longest, 3)
+        assert sorted(map(tuple, got.collect())) == expected(rows, target, 50, 5, longest, 3)
