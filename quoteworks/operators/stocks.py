@@ -126,9 +126,17 @@ def fallback_quotes(stock_responses: DataFrame) -> DataFrame:
 
 
 def failover_by_symbol(primary: DataFrame, fallback: DataFrame) -> DataFrame:
-    """All primary quotes, plus the fallback quote of every pair with no bars."""
-    missing = fallback.join(primary.select(*PAIR), list(PAIR), "left_anti")
-    return primary.select(*QUOTE_COLUMNS).unionByName(missing.select(*QUOTE_COLUMNS))
+    """All primary quotes, plus the fallback quote of every pair with no bars.
+
+    Both have at most one quote a pair, so one outer join builds each side once.  A
+    union of the two would pass on how its parts were dealt out, which adaptive
+    execution changes later, and joins on the pair would then fail.
+    """
+    values = [c for c in QUOTE_COLUMNS if c not in PAIR]
+    second = fallback.select(*PAIR, *(F.col(c).alias(f"_{c}") for c in values))
+    both = primary.select(*PAIR, *values).join(second, list(PAIR), "full_outer")
+    has_bars = F.col("source").isNotNull()
+    return both.select(*PAIR, *(F.when(has_bars, F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in values))
 
 
 def failover_by_poll(primary: DataFrame, fallback: DataFrame, attempts: DataFrame) -> DataFrame:

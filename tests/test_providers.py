@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from quoteworks.operators import coins, responses, stocks
+from quoteworks.plans import providers
 
 T0 = dt.datetime(2024, 5, 6, 10, 0, 0, 500000)
 
@@ -139,3 +142,35 @@ def test_bodies_must_be_one_object_and_the_last_of_repeated_entries_counts(spark
     assert reasons == {0: "not_json", 1: "not_json", 2: "not_json", 3: "not_json", 4: None, 5: "no_quote", 6: None, 7: "not_json"}
     entries = sorted((r["request_id"], r["entry"], r["price"]) for r in coins.coin_price_entries(rows).collect())
     assert entries == [(4, "btc", 2.0), (4, "eth", 5.0), (6, "btc", None)]
+
+
+@pytest.mark.parametrize("job", [providers.fallback_share, providers.ema_price])
+def test_quotes_join_their_attempts_when_bars_and_responses_differ_much_in_size(spark, tmp_path, job):
+    """Parts of very different size are dealt out anew while the query runs; joins on the result still line up."""
+    at = "timestamp_ntz'2024-05-06 00:00:00'"
+    # Made-up tables: bars for three polls in four, long responses for every poll.
+    polls = spark.range(4000).selectExpr("id AS poll_id", "concat('S', id % 3) AS symbol")
+    polls.selectExpr("*", "0 AS pos", f"{at} AS attempted_at", "'ok' AS outcome").write.parquet(f"{tmp_path}/primary_attempts.parquet")
+    polls.where("poll_id % 4 > 0").selectExpr(
+        "*", f"{at} AS bar_ts", "poll_id AS seq", "1.0D AS close", "2.0D AS high", "3.0D AS volume", f"{at} AS fetched_at"
+    ).write.parquet(f"{tmp_path}/price_bars.parquet")
+    body = """concat('{"Global Quote": {"01. symbol": "', symbol, '", "05. price": "1.5"}}')"""
+    polls.where("poll_id % 8 < 7").selectExpr(
+        "poll_id AS request_id", "*", f"{at} AS fetched_at", "200 AS status", "string(NULL) AS error", f"{body} AS body"
+    ).write.parquet(f"{tmp_path}/stock_responses.parquet")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = job(spark, str(tmp_path)).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    if job is providers.ema_price:
+        assert len({r.poll_id for r in rows}) == len(rows) == 4000 and all(1.0 <= r.ema <= 1.5 for r in rows)
+    else:
+        assert [sum(r[c] for r in rows) for c in ("quotes", "fallback", "polls_without_quote")] == [4000, 1000, 0]
