@@ -6,7 +6,6 @@ alert.  It lives in the stream's checkpoint, so a later run goes on from there.
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -18,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quoteworks.functions.text import ntz_epoch_seconds
 from quoteworks.operators.quotes import priced
 from quoteworks.operators.records import decoded_quotes
-from quoteworks.sources.topics import land_time_slices, topic_file_stream
+from quoteworks.sources.topics import time_slice_stream
 from quoteworks.streaming.archive import run_until_done
 
 ALERT_SCHEMA = (
@@ -80,9 +79,7 @@ def price_moves(stream: DataFrame, limit_pct: float) -> DataFrame:
 def add_alerts(records: DataFrame, target: str, limit_pct: float = 10.0, trigger_records: int = TRIGGER_RECORDS) -> DataFrame:
     """Stream newly arrived ``records`` in the order of their time and add their alerts to ``target``; returns all alerts."""
     spark = records.sparkSession
-    slices = max(1, math.ceil(records.count() / trigger_records))
-    land_time_slices(spark, records, f"{target}/landed/{uuid.uuid4().hex}", slices)
-    stream = topic_file_stream(spark, f"{target}/landed/*", max_files_per_trigger=1)
+    stream = time_slice_stream(spark, records, f"{target}/landed/{uuid.uuid4().hex}", trigger_records, read=f"{target}/landed/*")
     query = (
         price_moves(stream, limit_pct).writeStream.format("parquet").outputMode("append").option("path", f"{target}/alerts")
         .option("checkpointLocation", f"{target}/checkpoints/alerts").trigger(availableNow=True).start()
