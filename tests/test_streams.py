@@ -39,6 +39,19 @@ def test_archive_and_quarantine_cover_the_topic(spark, sf0001):
     assert fin + cry + bad == total
 
 
+def test_bounded_topic_files_are_full_but_for_the_last_of_a_task(spark, tmp_path):
+    from quoteworks.sources.topics import TOPIC_RECORD_SCHEMA, land_topic_files
+
+    # Made-up records of one topic.
+    rows = spark.range(1900).selectExpr(
+        "binary('k') AS key", "binary('{}') AS value", "'financial_data' AS topic", "int(id % 3) AS partition", "id AS offset",
+        "timestamp_seconds(id) AS timestamp", "0 AS timestampType",
+    ).select(*TOPIC_RECORD_SCHEMA.fieldNames())
+    path = land_topic_files(rows, f"{tmp_path}/landed", max_records_per_file=100)
+    sizes = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
+    assert sorted(sizes) == [100] * 19
+
+
 class _FlakyEndpoint:
     """A made-up endpoint for the test: refuses every third record, never answers for offset 0."""
 
