@@ -174,3 +174,18 @@ def test_quotes_join_their_attempts_when_bars_and_responses_differ_much_in_size(
         assert len({r.poll_id for r in rows}) == len(rows) == 4000 and all(1.0 <= r.ema <= 1.5 for r in rows)
     else:
         assert [sum(r[c] for r in rows) for c in ("quotes", "fallback", "polls_without_quote")] == [4000, 1000, 0]
+
+
+def test_poll_order_is_not_broadcast(spark, tmp_path, capsys):
+    attempts = [(1, "A", 0, T0, "ok", None), (2, "A", 0, T0 + dt.timedelta(hours=1), "ok", None)]
+    tables = {
+        "price_bars": _bars(spark, [(1, "A", 0, 1, 10.0, 10.0, 1.0), (2, "A", 1, 2, 20.0, 20.0, 1.0)]),
+        "stock_responses": _responses(spark, []),
+        "primary_attempts": spark.createDataFrame(attempts, "poll_id long, symbol string, pos int, attempted_at timestamp_ntz, outcome string, error string"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    averages = providers.ema_price(spark, str(tmp_path))
+    averages.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin [poll_id" in line]
+    assert {r["poll_id"]: r["ema"] for r in averages.collect()} == pytest.approx({1: 10.0, 2: 11.0})
