@@ -18,6 +18,13 @@ def test_index_follows_only_coins_that_both_polls_have(spark):
     assert [found[poll][0] for poll in (1, 2, 3, 4)] == pytest.approx([100.0, 120.0, 120.0, 240.0])
 
 
+def test_coins_of_all_polls_are_not_broadcast(spark, capsys):
+    rows = [("usd", poll, datetime(2024, 5, 1, poll), poll, coin, 1.0) for poll in range(3) for coin in "ab"]
+    market_index(spark.createDataFrame(rows, "currency string, poll_id long, fetched_at timestamp, request_id long, coin string, market_cap double")).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and ("_before" in line or "coin" in line)]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_served_quotes_meet_the_newest_quote_known_by_then(spark):
     chance = random.Random(8)
     start = datetime(2024, 5, 1)
