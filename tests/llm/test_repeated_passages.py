@@ -59,4 +59,16 @@ def test_edited_paragraphs_equal_a_comparison_of_all_pairs(spark, make_docs):
     sets = [{tuple(t.split()[i : i + 5]) for i in range(86)} for t in texts]
     linked = {i for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j and 100 * len(a & b) >= 80 * len(a | b)}
     whole = {r["doc_id"] for r in repeated_passages(make_docs(texts)).where("n_words = 90").collect()}
-    assert whole <= linked and len(whole) >= 0.99 * len(linked)
+    assert whole == linked
+
+
+def test_a_chain_of_versions_is_one_group(spark, make_docs):
+    chance = random.Random(5)
+    # Each version changes one more word of the last one, so only neighbours are alike.
+    words = ["w%d" % i for i in range(90)]
+    texts = []
+    for step in range(120):
+        words[(37 * step) % 90] = "e%d" % chance.randrange(10**6)
+        texts.append(" ".join(words))
+    found = repeated_passages(make_docs(texts)).where("n_words = 90").collect()
+    assert len(found) == len(texts) and len({r["first_doc_id"] for r in found}) == 1
