@@ -52,6 +52,15 @@ def test_all_built_quotes_reach_their_feed(spark, sf0001):
     assert quotes_of(delivery.poll_to_feed(spark, sf0001)) == quotes_of(stocks) + quotes_of(coins)
 
 
+def test_answers_of_the_providers_are_read_once_for_all_runs(spark, sf0001, monkeypatch):
+    given = []
+    monkeypatch.setattr(delivery, "carry_quotes", lambda *quotes_and_target: given.append(quotes_and_target[:2]))
+    monkeypatch.setattr(delivery, "read_serving_table", lambda *_: spark.createDataFrame([], "feed string, instrument string, price double, volume double, time_now string"))
+    delivery.poll_to_feed(spark, sf0001)
+    files = [file for quotes in given for table in quotes for file in table.inputFiles()]
+    assert len(given) == 3 and files and not any(sf0001 in file for file in files)
+
+
 def test_only_missing_quotes_are_added_and_once(spark, tmp_path):
     path = str(tmp_path / "feeds")
     body = '{"topic":"financial","data":{"symbol":%s,"price":%s,"volume":null,"time_now":"t","topic":"financial"}}'
