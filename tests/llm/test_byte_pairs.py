@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from quoteworks.llm.byte_pairs import BytePairs, decode_ids, encode_texts, read_ranks, token_digests
+from quoteworks.llm.byte_pairs import BytePairs, decode_ids, encode_and_decode, encode_texts, read_ranks, token_digests
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -54,3 +54,11 @@ def test_other_columns_stay_and_empty_tables_work(spark, make_docs, rank_path):
     assert coded.columns == ["doc_id", "n_chars", "token_ids", "decoded"]
     assert bytes(coded.first()["decoded"]) == b"a b"
     assert token_digests(docs.limit(0), ranks).count() == 0
+
+
+def test_one_python_worker_a_task_encodes_and_decodes(spark, make_docs, rank_path):
+    ranks = read_ranks(spark, rank_path)
+    both = encode_and_decode(make_docs(ODD), ranks)
+    assert sorted(both.collect()) == sorted(decode_ids(encode_texts(make_docs(ODD), ranks), ranks).collect())
+    for coded in (both, token_digests(make_docs(ODD), ranks)):
+        assert coded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
