@@ -2,7 +2,8 @@ import random
 import re
 from collections import defaultdict
 
-from quoteworks.llm.repeated_passages import repeated_passages
+from quoteworks.llm import repeated_passages as passages
+from quoteworks.llm.repeated_passages import repeated_passages, unlinked
 from quoteworks.llm.shared_runs import shared_runs
 
 
@@ -72,3 +73,13 @@ def test_a_chain_of_versions_is_one_group(spark, make_docs):
         texts.append(" ".join(words))
     found = repeated_passages(make_docs(texts)).where("n_words = 90").collect()
     assert len(found) == len(texts) and len({r["first_doc_id"] for r in found}) == 1
+
+
+def test_shingles_of_one_paragraph_are_not_stored(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(passages, "stored", lambda rows, name: kept.append(rows.count()) or rows)
+    rare = [(i, 50, at, 100 * i + at) for i in range(40) for at in range(1, 10)]
+    rare += [(1, 50, 0, -7), (2, 50, 0, -7), (3, 50, 0, -8), (4, 50, 0, -8)]
+    groups = spark.createDataFrame([(3, 3), (4, 3)], "id long, component long")
+    pairs = unlinked(spark.createDataFrame(rare, "id long, size long, at long, shingle long"), groups, 80)
+    assert [tuple(pair) for pair in pairs.collect()] == [(1, 2)] and kept == [4]
